@@ -1,0 +1,19 @@
+"""Joins whose small side is broadcast only after its size has been measured."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def semi_join_bounded(big: DataFrame, small: DataFrame, on: Sequence[str], max_broadcast_rows: int) -> DataFrame:
+    """Rows of ``big`` with a match in ``small`` on the ``on`` columns.
+
+    ``small`` is counted first (one job over the columns it needs); at or below ``max_broadcast_rows`` it is
+    broadcast and ``big`` is not shuffled, above it the join is left to a shuffled plan.
+    """
+    n = small.count()
+    side = F.broadcast(small) if n <= max_broadcast_rows else small
+    return big.join(side, list(on), "left_semi")

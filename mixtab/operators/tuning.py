@@ -90,7 +90,7 @@ def cross_validate(
             return task, _fit_capped(data, f, r, caps_by_reg[r], tol)
 
         with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
-            fitted = dict(pool.map(inheritable_thread_target(run), tasks))
+            fitted = dict(pool.map(inheritable_thread_target(spark)(run), tasks))
 
         # One scored frame per distinct model, tagged with a model key; one AUC job over all of them.
         keys: dict[int, int] = {}
