@@ -95,3 +95,10 @@ def unseen_with_files(train: DataFrame, records: DataFrame) -> DataFrame:
     return per_file.groupBy("column_name", "value").agg(
         F.sum("n").cast("long").alias("n_rows"), F.count(F.lit(1)).cast("long").alias("n_files")
     )
+
+
+def intake_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file and column: the type its values infer to, the census type, and whether they differ."""
+    from mixtab.sources.intake_types import file_type_drift
+
+    return file_type_drift(read_intake(spark, data_dir))
