@@ -9,6 +9,14 @@ All heavy work runs as Spark DataFrame jobs and stock ``pyspark.ml`` stages; onl
 metrics reach the driver.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 from mixtab.spec import FeatureSpec
 
+# Functions of this package that run in Python workers (grouped-map and stateful pandas functions) are
+# shipped by value, so executors need only PySpark, NumPy and pandas, not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["FeatureSpec"]

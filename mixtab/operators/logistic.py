@@ -8,6 +8,7 @@ L-BFGS iteration and only the weight vector lives on the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
@@ -50,8 +51,19 @@ def labelled(encoded: DataFrame) -> DataFrame:
 def fit_logistic(
     encoded: DataFrame, reg_param: float, max_iter: int = 100, tol: float = DEFAULT_TOL
 ) -> LogisticRegressionModel:
-    """Fit on the labelled rows of an encoded table (features and label_idx columns)."""
-    return logistic_estimator(reg_param, max_iter, tol).fit(labelled(encoded))
+    """Fit on the labelled rows of an encoded table (features and label_idx columns).
+
+    Only the two columns the fit reads are persisted (memory, spilling to disk), once, for the duration of
+    the fit: every L-BFGS iteration then re-reads them instead of re-running the scan and the encoder.
+    """
+    rows = labelled(encoded).select(FEATURES, LABEL_IDX)
+    if rows.storageLevel != StorageLevel.NONE:
+        return logistic_estimator(reg_param, max_iter, tol).fit(rows)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return logistic_estimator(reg_param, max_iter, tol).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def feature_std(encoded: DataFrame) -> list[float]:
