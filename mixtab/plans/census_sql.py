@@ -152,3 +152,13 @@ SELECT source, row_id, CAST(slot AS INTEGER) AS slot, value FROM train_part
 UNION ALL
 SELECT source, row_id, CAST(slot AS INTEGER) AS slot, value FROM test_part
 """
+
+SAVED_VOCABULARY_SQL = f"""
+WITH {_VOCAB_CTE},
+labels AS (SELECT label, count(*) AS n_rows FROM census_train GROUP BY label)
+SELECT column_name, value, idx FROM vocab
+UNION ALL
+SELECT 'label' AS column_name, label AS value,
+       CAST(row_number() OVER (ORDER BY n_rows DESC, label) - 1 AS INTEGER) AS idx
+FROM labels
+"""
