@@ -75,11 +75,20 @@ def cross_validate(
     encoded: DataFrame,
     grid: Sequence[Candidate],
     folds: Sequence[int],
-    parallelism: int = 4,
+    parallelism: int | None = None,
     tol: float = DEFAULT_TOL,
 ) -> CrossValidation:
-    """Score every candidate on every fold of ``encoded`` (columns ``features``, ``label_idx``, ``fold``)."""
+    """Score every candidate on every fold of ``encoded`` (columns ``features``, ``label_idx``, ``fold``).
+
+    ``parallelism`` (concurrent fits) defaults to the number of cores the data leaves idle: a table spread
+    over at least as many partitions as the cluster has cores keeps every core busy in each fit, so its fits
+    run one after another (and only one fit's cache exists at a time); a table in few partitions would
+    leave cores idle, so that many fits run side by side.
+    """
     data = encoded.select(FEATURES, LABEL_IDX, "fold").persist(StorageLevel.MEMORY_AND_DISK)
+    if parallelism is None:
+        cores = spark.sparkContext.defaultParallelism
+        parallelism = max(1, cores // max(1, data.rdd.getNumPartitions()))
     try:
         regs = list(dict.fromkeys(c.reg_param for c in grid))
         caps_by_reg = {r: [c.max_iter for c in grid if c.reg_param == r] for r in regs}
