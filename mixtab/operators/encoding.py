@@ -3,8 +3,8 @@
 The encoder is a stock ``PipelineModel`` of four stages, so it transforms, saves and loads like any Spark ML
 model:
 
-1. a ``StringIndexerModel`` per indexed column (vocabularies from :mod:`mixtab.operators.vocabulary`, all
-   learnt in a single aggregation job);
+1. one multi-column ``StringIndexerModel`` over every indexed column (vocabularies from
+   :mod:`mixtab.operators.vocabulary`, all learnt in a single aggregation job);
 2. a separate ``StringIndexerModel`` for the label, so a lenient feature policy can never add a third class;
 3. a ``OneHotEncoder`` with the last index dropped (its fit reads only column metadata, no data);
 4. a ``VectorAssembler`` over the numeric slots and one-hot blocks, in the order of the spec.

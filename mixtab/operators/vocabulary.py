@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import SparkContext
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -104,18 +105,34 @@ def label_index_table(df: DataFrame, label: str) -> DataFrame:
     return checked.select(F.col("value").alias(label), F.col("idx").cast("int"), "n_rows")
 
 
+def _java_string_arrays(arrays: Sequence[Sequence[str]]):
+    """A ``String[][]`` whose rows keep their own lengths (PySpark's own helper pads them to one length)."""
+    gateway = SparkContext._active_spark_context._gateway
+    string_class = gateway.jvm.java.lang.String
+    outer = gateway.new_array(string_class, len(arrays), 0)
+    for i, values in enumerate(arrays):
+        inner = gateway.new_array(string_class, len(values))
+        for j, v in enumerate(values):
+            inner[j] = v
+        outer[i] = inner
+    return outer
+
+
 def indexer_models(
     vocabularies: dict[str, list[str]], columns: Sequence[str], handle_invalid: str
 ) -> list[StringIndexerModel]:
-    """Stock ``StringIndexerModel`` stages with the given vocabularies, one per column, so they save and load
-    as usual.  (A single multi-column model built from jagged label arrays pads the shorter vocabularies with
-    nulls, which breaks one-hot encoding, so each column gets its own stage.)"""
-    return [
-        StringIndexerModel.from_labels(
-            vocabularies[c], inputCol=c, outputCol=FeatureSpec.index_col(c), handleInvalid=handle_invalid
-        )
-        for c in columns
-    ]
+    """One stock multi-column ``StringIndexerModel`` holding every column's vocabulary, so the encoder saves,
+    loads and filters unseen values as a single stage."""
+    columns = list(columns)
+    if not columns:
+        return []
+    model = StringIndexerModel._create_from_java_class(
+        "org.apache.spark.ml.feature.StringIndexerModel", _java_string_arrays([vocabularies[c] for c in columns])
+    )
+    model.setInputCols(columns)
+    model.setOutputCols([FeatureSpec.index_col(c) for c in columns])
+    model.setHandleInvalid(handle_invalid)
+    return [model]
 
 
 def label_indexer_model(values: list[str], label: str, output: str = "label_idx") -> StringIndexerModel:
