@@ -24,7 +24,6 @@ from mixtab.operators.encoding import (
     one_hot_slots,
 )
 from mixtab.operators.logistic import (
-    coefficient_frame,
     coefficient_rows,
     feature_std,
     fit_logistic,

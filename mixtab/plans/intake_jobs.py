@@ -15,7 +15,9 @@ from mixtab.plans.census_spec import CENSUS_CATEGORICAL
 from mixtab.plans.persistence import save_census_pair
 from mixtab.session import fresh_path
 from mixtab.sources import artifacts
+from mixtab.operators.vocabulary import stack_values, value_counts
 from mixtab.sources.intake import parsed_intake, read_quarantine, read_records, write_intake
+from mixtab.sources.intake_types import file_type_drift
 from mixtab.sources.tables import read_intake
 
 PREDICTION_COLUMNS = ("file_name", "line_no", "predict", "predicted_label", "probability")
@@ -82,8 +84,10 @@ def intake_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unseen_with_files(train: DataFrame, records: DataFrame) -> DataFrame:
-    from mixtab.operators.vocabulary import stack_values, value_counts
+    """``(column_name, value, n_rows, n_files)`` for record values that no training row holds.
 
+    Records are reduced to (column, value, file) counts before the anti-join with the training values, so only
+    distinct values move through the shuffles."""
     known = value_counts(train, CENSUS_CATEGORICAL).select("column_name", "value")
     per_file = (
         stack_values(records, CENSUS_CATEGORICAL, keep=["file_name"])
@@ -99,6 +103,4 @@ def unseen_with_files(train: DataFrame, records: DataFrame) -> DataFrame:
 
 def intake_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file and column: the type its values infer to, the census type, and whether they differ."""
-    from mixtab.sources.intake_types import file_type_drift
-
     return file_type_drift(read_intake(spark, data_dir))

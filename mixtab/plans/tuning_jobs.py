@@ -9,7 +9,7 @@ from mixtab.operators import evaluation as ev
 from mixtab.operators.encoding import fit_encoder
 from mixtab.operators.logistic import fit_logistic
 from mixtab.operators.scoring import score
-from mixtab.operators.tuning import CrossValidation, cross_validate, param_grid
+from mixtab.operators.tuning import cross_validate, param_grid
 from mixtab.plans.census import census_tables, coefficients
 from mixtab.plans.census_spec import PARITY
 
@@ -77,7 +77,6 @@ def tune_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "CrossValidation",
     "grid_cross_validate",
     "cross_validate_fold_auc",
     "best_model_refit",

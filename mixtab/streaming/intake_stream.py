@@ -31,7 +31,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from mixtab.operators.encoding import LABEL_IDX
 from mixtab.sources import artifacts
 from mixtab.sources.intake import (
-    LINE_KEYS,
     QUARANTINE_COLUMNS,
     RECORD_COLUMNS,
     data_lines,

@@ -1,6 +1,5 @@
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from mixtab.plans import intake_jobs, intake_sql
 from mixtab.sources.intake import parsed_intake, quarantine_of, records_of
@@ -70,3 +69,21 @@ def test_odd_tables_parse_the_same(spark):
     odd = data_dir("odd")
     got = intake_jobs.ingest_intake(spark, odd).collect()
     rows_equal(got, duck(odd).sql(intake_sql.INTAKE_RECORDS_SQL).fetchall())
+
+
+def test_type_drift_flags_files_whose_numbers_are_text(spark):
+    from mixtab.sources.intake_types import file_type_drift
+
+    t = dt.datetime(2026, 2, 1, 8, 0, 0)
+    good = "30,Private,1000,HS,9,Married,Sales,Husband,White,Male,0,0,40,Nowhere,<=50K"
+    wordy = "forty,Private,1000,HS,9,Married,Sales,Husband,White,Male,0,0,40,Nowhere,<=50K"
+    # Two made-up files: one clean, one with a worded age.
+    rows = [("a.csv", "A", dt.date(2026, 1, 30), t, 1, HEADER), ("a.csv", "A", dt.date(2026, 1, 30), t, 2, good)]
+    rows += [("b.csv", "B", dt.date(2026, 1, 30), t, 1, HEADER), ("b.csv", "B", dt.date(2026, 1, 30), t, 2, good),
+             ("b.csv", "B", dt.date(2026, 1, 30), t, 3, wordy)]
+    out = file_type_drift(_lines(spark, rows)).collect()
+    by = {(r["file_name"], r["position"]): r for r in out}
+    assert by[("a.csv", 1)]["inferred_type"] == "int" and not by[("a.csv", 1)]["drifted"]
+    assert by[("b.csv", 1)]["inferred_type"] == "string" and by[("b.csv", 1)]["drifted"]
+    assert by[("b.csv", 5)]["column_name"] == "education-num"
+    assert sum(r["drifted"] for r in out) == 1

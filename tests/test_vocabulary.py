@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from mixtab.operators.encoding import fit_encoder, one_hot_slots
 from mixtab.operators.vocabulary import fit_vocabularies, label_index_table, vocabulary_table
