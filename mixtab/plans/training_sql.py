@@ -1,0 +1,196 @@
+"""Reference SQL that trains the census classifier itself, for tests of the model-dependent jobs.
+
+The statements state the model directly: parity (or complete) slots from the training vocabularies,
+standardisation by each slot's sample deviation on train, and the objective
+``mean log-loss + (reg/2) * sum_j (sigma_j w_j)^2`` with a free intercept, minimised by momentum gradient
+descent in standardised coordinates inside a recursive CTE.  Features stay sparse ``(rid, slot, value)``;
+centring is applied algebraically through the intercept.  They share nothing with the Spark ML stages.
+"""
+
+from __future__ import annotations
+
+from mixtab.plans.census_sql import _INDEXED, _VOCAB_CTE
+
+# Parity layout: numeric slots and one-hot blocks in assembly order.
+PARITY_NUMERIC = ("age", "fnlwgt", "education_num", "education_num", "capital_loss", "hours_per_week")
+PARITY_BLOCKS = ("workclass", "education", "marital_status", "occupation", "relationship", "race", "native_country")
+# Complete layout: capital_gain instead of the repeated education_num, and sex assembled.
+COMPLETE_NUMERIC = ("age", "fnlwgt", "education_num", "capital_gain", "capital_loss", "hours_per_week")
+COMPLETE_BLOCKS = _INDEXED
+
+# Step size per penalty for 150 momentum steps (momentum 0.75), starting from zero.
+_STEP = {0.0: 3.0, 0.01: 3.0, 0.1: 1.5, 1.0: 1.0}
+_STEPS = 150
+_MOMENTUM = 0.75
+
+
+def _rows_sql(table: str, numeric, blocks, keep_unseen: bool, skip_unseen: bool) -> str:
+    """Sparse features ``(rid, slot, value)`` plus ``(rid, row_id, y, <categoricals>)`` for one table."""
+    width = "k" if keep_unseen else "k - 1"
+    n_num = len(numeric)
+    block_values = ", ".join(f"('{c}', {i})" for i, c in enumerate(blocks))
+    keep = (
+        " AND ".join(f"EXISTS (SELECT 1 FROM vocab v WHERE v.column_name = '{c}' AND v.value = t.{c})" for c in _INDEXED)
+        if skip_unseen else "TRUE"
+    )
+    numeric_parts = "\n    UNION ALL ".join(
+        f"SELECT rid, {i} AS slot, CAST({c} AS DOUBLE) AS value FROM {table}_rows WHERE {c} <> 0"
+        for i, c in enumerate(numeric)
+    )
+    stacked = "\n    UNION ALL ".join(f"SELECT rid, '{c}' AS column_name, {c} AS value FROM {table}_rows" for c in blocks)
+    return f"""
+{table}_rows AS (
+  SELECT row_number() OVER () AS rid, t.*, CASE WHEN t.label = (SELECT lab FROM labels WHERE li = 1) THEN 1 ELSE 0 END AS y
+  FROM {table} t WHERE {keep}
+),
+{table}_x AS (
+  SELECT rid, slot, value FROM (
+    {numeric_parts}
+    UNION ALL
+    SELECT s.rid, CAST(o.offset_ + v.idx AS INTEGER) AS slot, 1.0 AS value
+    FROM ({stacked}) s
+    JOIN vocab v ON v.column_name = s.column_name AND v.value = s.value
+    JOIN offsets o ON o.column_name = s.column_name
+    WHERE v.idx < v.{width}
+  )
+)""", block_values, n_num
+
+
+def _layout_ctes(numeric, blocks, keep_unseen: bool) -> str:
+    width = "k" if keep_unseen else "k - 1"
+    block_values = ", ".join(f"('{c}', {i})" for i, c in enumerate(blocks))
+    return f"""
+labels AS (
+  SELECT label AS lab, CAST(row_number() OVER (ORDER BY n DESC, label) - 1 AS INTEGER) AS li
+  FROM (SELECT label, count(*) AS n FROM census_train GROUP BY label)
+),
+blocks AS (
+  SELECT b.name AS column_name, b.position, (SELECT max(k) FROM vocab v WHERE v.column_name = b.name) AS k
+  FROM (VALUES {block_values}) AS b(name, position)
+),
+offsets AS (
+  SELECT column_name, k,
+         {len(numeric)} + coalesce(sum({width}) OVER (ORDER BY position ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS offset_
+  FROM blocks
+),
+dims AS (SELECT CAST({len(numeric)} + (SELECT sum({width}) FROM blocks) AS BIGINT) AS d)"""
+
+
+def trained_sql(reg: float, numeric=PARITY_NUMERIC, blocks=PARITY_BLOCKS, keep_unseen: bool = False) -> str:
+    """CTE text (to follow ``WITH RECURSIVE``) ending in ``model(b, w)``: intercept and original-scale weights,
+    plus ``std(slot, mu, sd)``, ``test_scored(rid, row_id, y, margin)`` and the test rows' categoricals."""
+    train_rows, _, _ = _rows_sql("census_train", numeric, blocks, keep_unseen, skip_unseen=False)
+    test_rows, _, _ = _rows_sql("census_test", numeric, blocks, keep_unseen, skip_unseen=not keep_unseen)
+    lr = _STEP[reg]
+    return f"""{_VOCAB_CTE},
+{_layout_ctes(numeric, blocks, keep_unseen)},
+{train_rows},
+{test_rows},
+n_train AS (SELECT count(*) AS n FROM census_train_rows),
+all_slots AS (SELECT CAST(range AS INTEGER) AS slot FROM range(CAST((SELECT d FROM dims) AS BIGINT))),
+std AS (
+  SELECT a.slot, coalesce(s.sx, 0) / n.n AS mu,
+         CASE WHEN n.n > 1 THEN sqrt(greatest((coalesce(s.sxx, 0) - coalesce(s.sx, 0) * coalesce(s.sx, 0) / n.n) / (n.n - 1), 0)) ELSE 0 END AS sd
+  FROM all_slots a CROSS JOIN n_train n
+  LEFT JOIN (SELECT slot, sum(value) AS sx, sum(value * value) AS sxx FROM census_train_x GROUP BY slot) s ON s.slot = a.slot
+),
+live AS (SELECT slot, mu, sd, mu / sd AS cz FROM std WHERE sd > 1e-12),
+zx AS (SELECT x.rid, x.slot, x.value / l.sd AS z FROM census_train_x x JOIN live l ON l.slot = x.slot),
+czl AS (SELECT list(coalesce(l.cz, 0.0) ORDER BY a.slot) AS cz FROM all_slots a LEFT JOIN live l ON l.slot = a.slot),
+zero AS (SELECT list(0.0::DOUBLE ORDER BY slot) AS v FROM all_slots),
+gd(step, b, v, ub, uv) AS (
+  SELECT 0, 0.0::DOUBLE, (SELECT v FROM zero), 0.0::DOUBLE, (SELECT v FROM zero)
+  UNION ALL
+  SELECT gd.step + 1,
+         gd.b - {lr} * ({_MOMENTUM} * gd.ub + g.gb),
+         list_transform(range(1, len(gd.v) + 1), lambda i: gd.v[i] - {lr} * ({_MOMENTUM} * gd.uv[i] + g.gv[i])),
+         {_MOMENTUM} * gd.ub + g.gb,
+         list_transform(range(1, len(gd.v) + 1), lambda i: {_MOMENTUM} * gd.uv[i] + g.gv[i])
+  FROM gd, LATERAL (
+    WITH res AS MATERIALIZED (
+      SELECT t.rid,
+             1.0 / (1.0 + exp(-(gd.b - list_inner_product(gd.v, (SELECT cz FROM czl)) + coalesce(m.sm, 0.0)))) - t.y AS r
+      FROM census_train_rows t
+      LEFT JOIN (SELECT z2.rid, sum(gd.v[z2.slot + 1] * z2.z) AS sm FROM zx z2 GROUP BY z2.rid) m ON m.rid = t.rid
+    ),
+    tot AS MATERIALIZED (SELECT sum(r) AS rr, count(*) AS n FROM res),
+    gs AS (SELECT z.slot, sum(res.r * z.z) AS s FROM zx z JOIN res ON res.rid = z.rid GROUP BY z.slot)
+    SELECT (SELECT rr / n FROM tot) AS gb,
+           list(CASE WHEN l.slot IS NULL THEN 0.0
+                     ELSE (coalesce(gs.s, 0.0) - l.cz * (SELECT rr FROM tot)) / (SELECT n FROM tot) + {reg} * gd.v[a.slot + 1] END
+                ORDER BY a.slot) AS gv
+    FROM all_slots a LEFT JOIN live l ON l.slot = a.slot LEFT JOIN gs ON gs.slot = a.slot
+  ) g
+  WHERE gd.step < {_STEPS}
+),
+final AS (SELECT b, v FROM gd ORDER BY step DESC LIMIT 1),
+model AS (
+  SELECT (SELECT b FROM final) - (SELECT sum(coalesce(l.cz, 0) * (SELECT v FROM final)[a.slot + 1]) FROM all_slots a LEFT JOIN live l ON l.slot = a.slot) AS b,
+         (SELECT list(CASE WHEN l.slot IS NULL THEN 0.0 ELSE (SELECT v FROM final)[a.slot + 1] / l.sd END ORDER BY a.slot)
+          FROM all_slots a LEFT JOIN live l ON l.slot = a.slot) AS w
+),
+test_scored AS (
+  SELECT t.rid, t.row_id, t.y, (SELECT b FROM model) + coalesce(sum((SELECT w FROM model)[x.slot + 1] * x.value), 0.0) AS margin
+  FROM census_test_rows t LEFT JOIN census_test_x x ON x.rid = t.rid
+  GROUP BY t.rid, t.row_id, t.y
+)"""
+
+
+def std_weights_sql(reg: float) -> str:
+    """``(slot, std_weight)`` of the trained model, the intercept as slot -1."""
+    return f"""WITH RECURSIVE {trained_sql(reg)}
+SELECT -1 AS slot, (SELECT b FROM model) AS std_weight
+UNION ALL
+SELECT a.slot, (SELECT w FROM model)[a.slot + 1] * s.sd FROM all_slots a JOIN std s ON s.slot = a.slot
+"""
+
+
+def error_rate_sql(reg: float, numeric=PARITY_NUMERIC, blocks=PARITY_BLOCKS, keep_unseen: bool = False) -> str:
+    return f"""WITH RECURSIVE {trained_sql(reg, numeric, blocks, keep_unseen)}
+SELECT CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(coalesce(sum(CASE WHEN (margin > 0) <> (y = 1) THEN 1 ELSE 0 END), 0) AS BIGINT) AS n_wrong,
+       CAST(sum(CASE WHEN (margin > 0) <> (y = 1) THEN 1 ELSE 0 END) AS DOUBLE) / nullif(count(*), 0) AS error_rate
+FROM test_scored
+"""
+
+
+def _scored(reg: float, numeric=PARITY_NUMERIC, blocks=PARITY_BLOCKS, keep_unseen: bool = False) -> str:
+    return f"WITH RECURSIVE {trained_sql(reg, numeric, blocks, keep_unseen)}"
+
+
+_WRONG = "CASE WHEN (margin > 0) <> (y = 1) THEN 1 ELSE 0 END"
+
+L2_ROW_COUNTS_SQL = f"""{_scored(0.1)}
+SELECT CAST(count(*) AS BIGINT) AS n_rows, CAST(coalesce(sum({_WRONG}), 0) AS BIGINT) AS n_wrong FROM test_scored
+"""
+
+L2_ERROR_RATE_SQL = error_rate_sql(0.1)
+
+COMPLETE_L2_ERROR_RATE_SQL = error_rate_sql(0.1, COMPLETE_NUMERIC, COMPLETE_BLOCKS)
+
+KEEP_UNSEEN_L2_ERROR_RATE_SQL = error_rate_sql(0.1, keep_unseen=True)
+
+L2_CONFUSION_SQL = f"""{_scored(0.1)}
+SELECT a.label_idx, p.predict, CAST(count(s.rid) AS BIGINT) AS n_rows
+FROM (VALUES (0), (1)) a(label_idx) CROSS JOIN (VALUES (0), (1)) p(predict)
+LEFT JOIN test_scored s ON s.y = a.label_idx AND CAST(s.margin > 0 AS INTEGER) = p.predict
+GROUP BY a.label_idx, p.predict
+"""
+
+L2_MISCLASSIFIED_SQL = f"""{_scored(0.1)}
+SELECT row_id, y AS label_idx, CAST(margin > 0 AS INTEGER) AS predict FROM test_scored WHERE {_WRONG} = 1
+"""
+
+_stacked_test = "\n  UNION ALL ".join(
+    f"SELECT t.rid, '{c}' AS column_name, t.{c} AS value FROM census_test_rows t" for c in _INDEXED
+)
+
+L2_ERROR_RATE_BY_CATEGORY_SQL = f"""{_scored(0.1)},
+test_values AS (
+  {_stacked_test}
+)
+SELECT v.column_name, v.value, CAST(count(*) AS BIGINT) AS n_rows, CAST(sum({_WRONG}) AS BIGINT) AS n_wrong,
+       CAST(sum({_WRONG}) AS DOUBLE) / count(*) AS error_rate
+FROM test_values v JOIN test_scored s ON s.rid = v.rid
+GROUP BY v.column_name, v.value
+"""

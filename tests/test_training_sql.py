@@ -1,0 +1,9 @@
+"""The L2 census workflow against a model trained in SQL (gradient descent in DuckDB), slow: about a minute."""
+
+from mixtab.plans import census, training_sql
+from tests.oracle import duck, rows_equal
+
+
+def test_train_evaluate_matches_sql_training(spark, sf001):
+    want = duck(sf001).sql(training_sql.L2_ERROR_RATE_SQL).fetchall()
+    rows_equal(census.train_evaluate(spark, sf001).collect(), want)
