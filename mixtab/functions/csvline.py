@@ -18,8 +18,8 @@ INT_PATTERN = r"^[+-]?[0-9]+$"
 
 
 def drop_trailing_cr(line: Column) -> Column:
-    """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r"\r$", "")
+    """The line without one trailing carriage return (a length check, no scan of the line)."""
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def split_fields(line: Column) -> Column:
@@ -27,6 +27,23 @@ def split_fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
 
 
+def fields(line: Column) -> Column:
+    """Array of the fields of a CSV line, quote-aware.
+
+    Lines without a double quote (nearly all) take a plain split on commas; only a line holding a quote goes
+    through the quote-aware regex and has each field unquoted.  Fields still need :func:`field_value`.
+    """
+    return F.when(
+        line.contains('"'), F.transform(split_fields(line), clean_field)
+    ).otherwise(F.split(line, ",", -1))
+
+
+def field_value(raw: Column) -> Column:
+    """A field trimmed of surrounding spaces; empty as null.  Null (a missing field) stays null."""
+    t = F.trim(raw)
+    return F.when(t == "", F.lit(None).cast("string")).otherwise(t)
+
+
 def clean_field(raw: Column) -> Column:
     """Trim spaces, strip one pair of surrounding double quotes (undoubling inner quotes), trim again;
     an empty result is null."""

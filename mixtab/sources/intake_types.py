@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixtab.functions.csvline import clean_field, drop_trailing_cr, is_bigint, is_int, split_fields
+from mixtab.functions.csvline import drop_trailing_cr, field_value, fields, is_bigint, is_int
 from mixtab.sources.intake import CENSUS_FIELDS, data_lines, earliest_deliveries
 
 # Expected type of each census field in header order: numbers are int, everything else string.
@@ -26,7 +26,7 @@ def file_type_drift(lines: DataFrame) -> DataFrame:
     first = earliest_deliveries(lines)
     header = (
         first.where(F.col("line_no") == 1)
-        .select("file_name", F.posexplode(F.transform(split_fields(drop_trailing_cr(F.col("line"))), clean_field)))
+        .select("file_name", F.posexplode(F.transform(fields(drop_trailing_cr(F.col("line"))), field_value)))
         .select("file_name", (F.col("pos") + 1).cast("int").alias("position"), F.col("col").alias("column_name"))
     )
     values = (
@@ -34,9 +34,10 @@ def file_type_drift(lines: DataFrame) -> DataFrame:
         .select(
             "file_name",
             "office_code",
-            F.posexplode(F.transform(split_fields(F.col("_text")), clean_field)).alias("pos", "value"),
+            F.posexplode(fields(F.col("_text"))).alias("pos", "raw"),
         )
         .withColumn("position", (F.col("pos") + 1).cast("int"))
+        .withColumn("value", field_value(F.col("raw")))
     )
     per_column = values.groupBy("file_name", "office_code", "position").agg(
         F.count("value").alias("n_values"),
