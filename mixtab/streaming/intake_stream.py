@@ -186,6 +186,12 @@ def _latest_version(spark: SparkSession, root: str, before: int) -> DataFrame |
     return spark.read.parquet(_batch_path(root, max(ids)))
 
 
+def deadline_micros(day, days_after: int):
+    """Microseconds since the epoch of midnight UTC starting ``day + days_after`` (independent of the session
+    time zone)."""
+    return (F.unix_date(day) + F.lit(days_after)).cast("long") * F.lit(86_400_000_000)
+
+
 def start_daily_monitor(
     spark: SparkSession,
     landing_dir: str,
@@ -213,7 +219,7 @@ def start_daily_monitor(
     clocked = first.withColumn("_clock_us", F.unix_micros("arrived_at"))
     parsed = parse_lines(data_lines(clocked))
     records = parsed.where(F.col("reason").isNull())
-    deadline = F.to_timestamp(F.date_add(F.col("collected_on"), late_after_days))
+    deadline_us = deadline_micros(F.col("collected_on"), late_after_days)
     scored = scored_records(encoder, model, records)
     totals_root = f"{daily_path.rstrip('/')}/totals"
     final_root = f"{daily_path.rstrip('/')}/final"
@@ -244,7 +250,7 @@ def start_daily_monitor(
             else:
                 merged = counts.withColumn("final", F.lit(False))
             clock_lit = F.lit(clock).cast("long")
-            deadline_us = F.unix_micros(F.to_timestamp(F.date_add(F.col("collected_on"), late_after_days)))
+            day_deadline_us = deadline_micros(F.col("collected_on"), late_after_days)
             totals = (
                 merged.groupBy("collected_on")
                 .agg(
@@ -253,7 +259,7 @@ def start_daily_monitor(
                     F.sum("n_wrong").cast("long").alias("n_wrong"),
                     F.max(F.col("final").cast("int")).alias("was_final"),
                 )
-                .withColumn("final", F.coalesce(clock_lit >= deadline_us, F.lit(False)))
+                .withColumn("final", F.coalesce(clock_lit >= day_deadline_us, F.lit(False)))
                 .withColumn("clock_us", clock_lit)
             ).persist()
             try:
@@ -272,7 +278,7 @@ def start_daily_monitor(
         "predict",
         LABEL_IDX,
         "_clock_us",
-        (F.col("collected_on").isNotNull() & (F.col("arrived_at") < deadline)).alias("_counted"),
+        (F.col("collected_on").isNotNull() & (F.col("_clock_us") < deadline_us)).alias("_counted"),
     )
     writer = marked.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
