@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mixtab.operators.encoding import LABEL_IDX
+from mixtab.operators.encoding import LABEL_IDX, encoder_labels
 
 
 def score(model: LogisticRegressionModel, encoded: DataFrame) -> DataFrame:
@@ -24,3 +25,13 @@ def score(model: LogisticRegressionModel, encoded: DataFrame) -> DataFrame:
         .withColumn(LABEL_IDX, F.col(LABEL_IDX).cast("int"))
         .drop("rawPrediction", "prediction")
     )
+
+
+def score_with_labels(encoder: PipelineModel, model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
+    """Encode and score ``rows`` with a fitted or loaded pair, adding ``predicted_label``: the training label
+    whose index equals the prediction.  Rows the encoder skips (unseen categories) are left out."""
+    labels = encoder_labels(encoder)
+    scored = score(model, encoder.transform(rows))
+    return scored.withColumn(
+        "predicted_label", F.when(F.col("predict") == 0, F.lit(labels[0])).otherwise(F.lit(labels[1]))
+    )

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixtab.operators import evaluation as ev
-from mixtab.operators.encoding import LABEL_IDX, encoder_labels
-from mixtab.operators.scoring import score
+from mixtab.operators.encoding import LABEL_IDX
+from mixtab.operators.scoring import score_with_labels
 from mixtab.plans.census import census_tables
 from mixtab.plans.census_spec import CENSUS_CATEGORICAL
 from mixtab.plans.persistence import save_census_pair
 from mixtab.session import fresh_path
-from mixtab.sources import artifacts
 from mixtab.operators.vocabulary import stack_values, value_counts
+from mixtab.sources import artifacts
 from mixtab.sources.intake import parsed_intake, read_quarantine, read_records, write_intake
 from mixtab.sources.intake_types import file_type_drift
 from mixtab.sources.tables import read_intake
@@ -42,19 +40,11 @@ def intake_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_quarantine(spark, _ingested(spark, data_dir))
 
 
-def predictions(encoder: PipelineModel, model: LogisticRegressionModel, records: DataFrame) -> DataFrame:
-    """Score records with a saved encoder and model; records with unseen categories are left out."""
-    labels = encoder_labels(encoder)
-    scored = score(model, encoder.transform(records))
-    predicted_label = F.when(F.col("predict") == 0, F.lit(labels[0])).otherwise(F.lit(labels[1]))
-    return scored.withColumn("predicted_label", predicted_label)
-
-
 def score_records(encoder_path: str, model_path: str, records: DataFrame, out_path: str) -> str:
     """Batch scoring with saved artifacts (loaded, never refitted); predictions written to ``out_path``."""
     encoder = artifacts.load_encoder(encoder_path)
     model = artifacts.load_model(model_path)
-    predictions(encoder, model, records).select(*PREDICTION_COLUMNS).write.mode("errorifexists").parquet(out_path)
+    score_with_labels(encoder, model, records).select(*PREDICTION_COLUMNS).write.mode("errorifexists").parquet(out_path)
     return out_path
 
 
@@ -72,7 +62,7 @@ def intake_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_records(spark, _ingested(spark, data_dir))
     encoder = artifacts.load_encoder(pair.encoder_path)
     model = artifacts.load_model(pair.model_path)
-    scored = predictions(encoder, model, records).where(F.col(LABEL_IDX) < 2)
+    scored = score_with_labels(encoder, model, records).where(F.col(LABEL_IDX) < 2)
     return ev.error_rate(scored)
 
 

@@ -21,14 +21,13 @@ from collections.abc import Iterator
 from typing import Any
 
 import pandas as pd
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from mixtab.operators.encoding import LABEL_IDX
+from mixtab.operators.scoring import score_with_labels
 from mixtab.sources import artifacts
 from mixtab.sources.intake import (
     QUARANTINE_COLUMNS,
@@ -119,18 +118,6 @@ def start_ingest(
     return writer.start()
 
 
-def scored_records(encoder: PipelineModel, model: LogisticRegressionModel, records: DataFrame) -> DataFrame:
-    """Records scored by loaded artifacts; records with unseen categories are left out by the encoder."""
-    from mixtab.operators.encoding import encoder_labels
-    from mixtab.operators.scoring import score
-
-    labels = encoder_labels(encoder)
-    scored = score(model, encoder.transform(records))
-    return scored.withColumn(
-        "predicted_label", F.when(F.col("predict") == 0, F.lit(labels[0])).otherwise(F.lit(labels[1]))
-    )
-
-
 def start_scoring(
     spark: SparkSession,
     landing_dir: str,
@@ -149,7 +136,7 @@ def start_scoring(
     encoder = artifacts.load_encoder(encoder_path)
     model = artifacts.load_model(model_path)
     records = parsed_stream(read_landing(spark, landing_dir, max_files_per_trigger)).where(F.col("reason").isNull())
-    out = scored_records(encoder, model, records).select(
+    out = score_with_labels(encoder, model, records).select(
         "file_name", "line_no", "predict", "predicted_label", "probability"
     )
     writer = (
@@ -220,7 +207,7 @@ def start_daily_monitor(
     parsed = parse_lines(data_lines(clocked))
     records = parsed.where(F.col("reason").isNull())
     deadline_us = deadline_micros(F.col("collected_on"), late_after_days)
-    scored = scored_records(encoder, model, records)
+    scored = score_with_labels(encoder, model, records)
     totals_root = f"{daily_path.rstrip('/')}/totals"
     final_root = f"{daily_path.rstrip('/')}/final"
     session = spark

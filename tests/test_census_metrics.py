@@ -1,6 +1,4 @@
-import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from mixtab.operators import evaluation as ev
 from mixtab.operators.encoding import encoder_vocabularies, fit_encoder
