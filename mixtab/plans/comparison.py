@@ -42,12 +42,14 @@ def compare_scored(scored_by_workflow: dict[str, DataFrame]) -> DataFrame:
 def workflow_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test results of the parity L2, complete L2, tuned and saved-and-reloaded workflows."""
     train, test = census_tables(spark, data_dir)
-    _, tuned_scores = tuned(spark, data_dir)
+    # The three parity workflows share one encoder fitted on census_train (the saved one is reloaded).
+    parity = fit_and_score(train, test, PARITY, L2)
+    _, tuned_scores = tuned(spark, data_dir, parity.encoder)
     return compare_scored(
         {
-            "train_evaluate": fit_and_score(train, test, PARITY, L2).scored,
+            "train_evaluate": parity.scored,
             "train_evaluate_complete": fit_and_score(train, test, COMPLETE, L2).scored,
             "tune_evaluate": tuned_scores,
-            "persist_evaluate": reloaded_scores(spark, data_dir),
+            "persist_evaluate": reloaded_scores(spark, data_dir, parity.encoder),
         }
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +24,9 @@ def fold_of(row_key: str = "row_id", n_folds: int = N_FOLDS):
     return F.pmod(F.col(row_key), F.lit(n_folds)).cast("int")
 
 
-def _cross_validation(spark: SparkSession, data_dir: str):
+def _cross_validation(spark: SparkSession, data_dir: str, encoder: PipelineModel | None = None):
     train, test = census_tables(spark, data_dir)
-    encoder = fit_encoder(train, PARITY)
+    encoder = encoder or fit_encoder(train, PARITY)
     encoded = encoder.transform(train.withColumn("fold", fold_of()))
     cv = cross_validate(spark, encoded, param_grid(REG_PARAMS, MAX_ITERS), list(range(N_FOLDS)))
     return train, test, encoder, cv
@@ -57,9 +58,10 @@ def best_model_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tuned(spark: SparkSession, data_dir: str):
-    """Cross-validate, refit the winner on all train and score test; returns (cv, scored test rows)."""
-    train, test, encoder, cv = _cross_validation(spark, data_dir)
+def tuned(spark: SparkSession, data_dir: str, encoder: PipelineModel | None = None):
+    """Cross-validate, refit the winner on all train and score test; returns (cv, scored test rows).
+    A parity encoder already fitted on census_train may be passed in to save refitting it."""
+    train, test, encoder, cv = _cross_validation(spark, data_dir, encoder)
     model = fit_logistic(encoder.transform(train), cv.best.reg_param, cv.best.max_iter)
     return cv, score(model, encoder.transform(test))
 
