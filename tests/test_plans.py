@@ -51,3 +51,16 @@ def test_landed_lines_are_not_shuffled(spark, sf0001):
     scans = [s for s in p.split("\n") if "FileScan parquet" in s]
     assert len(scans) == 2
     assert p.count("Exchange hashpartitioning") == 1
+
+
+def test_exact_auc_never_gathers_rows_in_one_partition(spark):
+    import random
+
+    rng = random.Random(1)
+    df = spark.createDataFrame(
+        [(rng.random(), int(rng.random() < 0.4)) for _ in range(2000)], "margin double, label_idx int"
+    ).repartition(6)
+    p = plan(ev.auc_by_group(df))
+    assert "rangepartitioning" in p
+    # nothing below the global sort (the rows and their distinct scores) is gathered into one partition
+    assert "SinglePartition" not in p.split("rangepartitioning")[-1]
