@@ -3,11 +3,47 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from mixtab.llm.jaccard_join import jaccard_components
+from mixtab.llm import jaccard_join, line_dedup, mixing, packing, quality_model
 from mixtab.sources.tables import read_table
 
+#: Labels of these documents are kept for measuring the quality model and never learned from.
+HELD_OUT = "crc32(cast(doc_id as string)) % 3 = 1"
+
 
 def near_copies_by_shingles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near copies among all documents: shingle count and component of each."""
-    return jaccard_components(read_table(spark, data_dir, "documents"))
+    return jaccard_join.jaccard_components(read_table(spark, data_dir, "documents"))
+
+
+def documents_without_near_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without lines that repeat, exactly or nearly, a line kept elsewhere."""
+    return line_dedup.without_near_lines(read_table(spark, data_dir, "documents"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the mix takes, beside its source's size and target."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "text")
+    taken = (F.col("size") * F.col("copies")).alias("taken")
+    return mixing.mixed_copies(docs).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+
+
+def fitted_quality_model(spark: SparkSession, data_dir: str, docs: DataFrame):
+    """The quality model fitted on the labels that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(f"not ({HELD_OUT})")
+    return quality_model.fit_quality(docs, labels)
+
+
+def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score and predicted label of every document."""
+    docs = read_table(spark, data_dir, "documents")
+    scores = quality_model.quality_scores(fitted_quality_model(spark, data_dir, docs), docs, "doc_id")
+    return scores.select(
+        "doc_id", F.coalesce(F.expr(HELD_OUT), F.lit(False)).alias("held_out"), "score", F.expr("int(score >= 0.5)").alias("predicted")
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each tokenised document lies in sequences of 2048 tokens."""
+    return packing.packed(read_table(spark, data_dir, "documents"), packing.word_tokenizer_json())
