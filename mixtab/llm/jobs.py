@@ -5,13 +5,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mixtab.llm import jaccard_join, line_dedup, mixing, packing, quality_model
+from mixtab.llm import (
+    jaccard_join,
+    line_dedup,
+    mixing,
+    outliers,
+    packing,
+    pseudonyms,
+    quality_model,
+    secrets,
+    token_counts,
+    vector_forest,
+)
 from mixtab.sources.tables import read_table
 
 #: Labels of these documents are kept for measuring the quality model and never learned from.
 HELD_OUT = "crc32(cast(doc_id as string)) % 3 = 1"
 
 
+#: Setting that holds the secret key of the pseudonyms; without it they link values only among runs without it.
+PSEUDONYM_KEY = "spark.mixtab.pseudonymKey"
+
+
+def statistical_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text statistics of every document and whether it is kept."""
+    return outliers.judged(read_table(spark, data_dir, "documents"))
+
+
+def documents_with_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents with personal data replaced by pseudonyms of the same format."""
+    return pseudonyms.pseudonymised(read_table(spark, data_dir, "documents"), spark.conf.get(PSEUDONYM_KEY, "unset"))
+
+
+def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts and places."""
+    return secrets.secret_spans(read_table(spark, data_dir, "documents"))
+
+
+def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near copies among all embeddings: number of links and component of each."""
+    return vector_forest.linked_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def tokens_of_sections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of every section of every document."""
+    return token_counts.section_tokens(read_table(spark, data_dir, "documents"), token_counts.byte_ranks())
+
+
 def near_copies_by_shingles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near copies among all documents: shingle count and component of each."""
     return jaccard_join.jaccard_components(read_table(spark, data_dir, "documents"))
