@@ -14,8 +14,8 @@ from mixtab.llm.staging import staged
 SIMILARITY = 0.8
 #: Signatures of 8 bands with 3 minima find 99.7% of pairs at a similarity of 0.8, and more above.
 BANDS, ROWS = 8, 3
-#: Shingles of up to 12 characters begin at every word and every 6th character of longer words.
-SHINGLE = r"(?s)(?=(.{1,12}))\S{1,6}\s*"
+#: Shingles of up to 12 characters begin at every word and every 12th character of longer words.
+SHINGLE = r"(?s)(?=(.{1,12}))\S{1,12}\s*"
 #: A line has at least one character other than white space; others are layout and stay.
 HAS_TEXT = r"\S"
 

@@ -8,7 +8,7 @@ SCHEMA = "doc_id long, text string, removed_lines string"
 
 
 def shingles(line):
-    return {m[1] for m in re.finditer(r"(?s)(?=(.{1,12}))\S{1,6}\s*", line.strip().lower())}
+    return {m[1] for m in re.finditer(r"(?s)(?=(.{1,12}))\S{1,12}\s*", line.strip().lower())}
 
 
 def groups_by_brute_force(lines):
