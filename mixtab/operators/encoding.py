@@ -18,11 +18,11 @@ from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mixtab.operators.vocabulary import (
+    fit_label_vocabulary,
     fit_vocabularies,
     indexer_models,
     label_indexer_model,
@@ -35,28 +35,30 @@ LABEL_IDX = "label_idx"
 
 
 def fit_encoder(train: DataFrame, spec: FeatureSpec) -> PipelineModel:
-    """Fit the encoder on ``train`` only: one counting job for all indexed columns and the label."""
-    vocab = fit_vocabularies(train, [*spec.indexed, spec.label])
-    labels = vocab.pop(spec.label)
-    if len(labels) != 2:
-        raise ValueError(f"label column {spec.label!r} must hold exactly two values, found {len(labels)}")
+    """Fit the encoder on ``train`` only: the label is checked first, then one job counts all indexed columns."""
+    labels = fit_label_vocabulary(train, spec.label)
+    vocab = fit_vocabularies(train, spec.indexed) if spec.indexed else {}
     return encoder_from_vocabularies(train, spec, vocab, labels)
 
 
 def encoder_from_vocabularies(
     df: DataFrame, spec: FeatureSpec, vocab: dict[str, list[str]], labels: list[str]
 ) -> PipelineModel:
-    """Build the encoder from known vocabularies; ``df`` supplies only the schema."""
+    """Build the encoder from known vocabularies; ``df`` supplies only the schema.
+
+    A column whose block has no slots (one value, and none kept for unseen ones) is indexed but not one-hot encoded.
+    """
+    blocks = [c for c in spec.encoded if block_width(vocab[c], spec)]
     stages = [
         *indexer_models(vocab, spec.indexed, spec.invalid),
         label_indexer_model(labels, spec.label, LABEL_IDX),
         OneHotEncoder(
-            inputCols=[FeatureSpec.index_col(c) for c in spec.encoded],
-            outputCols=[FeatureSpec.block_col(c) for c in spec.encoded],
+            inputCols=[FeatureSpec.index_col(c) for c in blocks],
+            outputCols=[FeatureSpec.block_col(c) for c in blocks],
             dropLast=True,
         ),
         VectorAssembler(
-            inputCols=[*spec.numeric, *[FeatureSpec.block_col(c) for c in spec.encoded]],
+            inputCols=[*spec.numeric, *[FeatureSpec.block_col(c) for c in blocks]],
             outputCol=FEATURES,
             handleInvalid="error",
         ),
@@ -64,6 +66,11 @@ def encoder_from_vocabularies(
     return Pipeline(stages=stages).fit(df)
 
 
+def block_width(values: Sequence[str], spec: FeatureSpec) -> int:
+    """Slots of a column's one-hot block: K-1, or K when unseen values are kept (they set no slot)."""
+    return len(values) if spec.invalid == "keep" else len(values) - 1
+
+
 def encoder_vocabularies(encoder: PipelineModel) -> dict[str, list[str]]:
     """Vocabularies held by a fitted (or reloaded) encoder, the label's under its own column name."""
     out: dict[str, list[str]] = {}
@@ -93,8 +100,7 @@ def feature_layout(encoder: PipelineModel, spec: FeatureSpec) -> list[tuple[int,
     names = list(spec.numeric)
     for c in spec.encoded:
         values = vocab[c]
-        width = len(values) if spec.invalid == "keep" else len(values) - 1
-        names.extend(f"{c}={v}" for v in values[:width])
+        names.extend(f"{c}={v}" for v in values[: block_width(values, spec)])
     return list(enumerate(names))
 
 
@@ -103,33 +109,38 @@ def block_offsets(encoder: PipelineModel, spec: FeatureSpec) -> dict[str, int]:
     offsets, pos = {}, len(spec.numeric)
     for c in spec.encoded:
         offsets[c] = pos
-        pos += len(vocab[c]) if spec.invalid == "keep" else len(vocab[c]) - 1
+        pos += block_width(vocab[c], spec)
     return offsets
 
 
-def nonzero_slots(encoded: DataFrame, keep: Sequence[str], vector_col: str = FEATURES) -> DataFrame:
-    """``(*keep, slot, value)`` for every non-zero slot of a vector column, one row per slot."""
-    return (
-        encoded.select(*keep, F.posexplode(vector_to_array(vector_col)).alias("slot", "value"))
-        .where(F.col("value") != 0.0)
-        .withColumn("slot", F.col("slot").cast("int"))
-    )
+def nonzero_slots(encoded: DataFrame, encoder: PipelineModel, spec: FeatureSpec, keep: Sequence[str]) -> DataFrame:
+    """``(*keep, slot, value)`` for every non-zero slot of the assembled vector, one row per slot.
 
+    Slots come from the numeric and index columns, so the work per row does not grow with the vocabularies.
+    """
+    offsets = block_offsets(encoder, spec)
+    pairs = [(F.lit(i), F.col(f"`{c}`").cast("double")) for i, c in enumerate(spec.numeric)]
+    pairs += [(F.lit(offsets[c]) + index, F.when(index.isNotNull(), 1.0)) for c, index in _set_indices(encoder, spec)]
+    slots = F.array(*[F.struct(slot.cast("int").alias("slot"), value.alias("value")) for slot, value in pairs])
+    return encoded.select(*keep, F.inline(slots)).where(F.col("value") != 0.0)
 
-def one_hot_slots(encoded: DataFrame, spec: FeatureSpec, keep: Sequence[str]) -> DataFrame:
+
+def one_hot_slots(encoded: DataFrame, encoder: PipelineModel, spec: FeatureSpec, keep: Sequence[str]) -> DataFrame:
     """``(*keep, column_name, slot, value)`` for each set slot of each one-hot block (slot within the block)."""
-    blocks = F.array(
+    slots = F.array(
         *[
-            F.struct(F.lit(c).alias("column_name"), vector_to_array(FeatureSpec.block_col(c)).alias("v"))
-            for c in spec.encoded
+            F.struct(F.lit(c).alias("column_name"), index.cast("int").alias("slot"), F.lit(1.0).alias("value"))
+            for c, index in _set_indices(encoder, spec)
         ]
     )
-    stacked = encoded.select(*keep, F.explode(blocks).alias("_b")).select(*keep, "_b.column_name", "_b.v")
-    return (
-        stacked.select(*keep, "column_name", F.posexplode("v").alias("slot", "value"))
-        .where(F.col("value") != 0.0)
-        .withColumn("slot", F.col("slot").cast("int"))
-    )
+    return encoded.select(*keep, F.inline(slots)).where(F.col("slot").isNotNull())
+
+
+def _set_indices(encoder: PipelineModel, spec: FeatureSpec) -> list[tuple[str, Column]]:
+    """Each encoded column with its index where that sets a slot of the block, else null."""
+    vocab = encoder_vocabularies(encoder)
+    index = {c: F.col(f"`{FeatureSpec.index_col(c)}`") for c in spec.encoded}
+    return [(c, F.when(index[c] < block_width(vocab[c], spec), index[c])) for c in spec.encoded]
 
 
 __all__ = [
@@ -137,6 +148,7 @@ __all__ = [
     "LABEL_IDX",
     "fit_encoder",
     "encoder_from_vocabularies",
+    "block_width",
     "encoder_vocabularies",
     "encoder_labels",
     "feature_layout",

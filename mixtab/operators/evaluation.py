@@ -180,6 +180,8 @@ def roc_auc_binned(
     )
     probs = [i / n_bins for i in range(1, n_bins)]
     edges = labelled.approxQuantile("score", probs, relative_error) if probs else []
+    if probs and not edges:  # no scored rows
+        return labelled.agg(F.max("score").alias("auc"))
     splits = [-float("inf"), *sorted(set(e for e in edges if e == e)), float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="bin", handleInvalid="keep").transform(labelled)
     bins = bucketed.groupBy("bin").agg(

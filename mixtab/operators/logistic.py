@@ -20,6 +20,9 @@ from mixtab.operators.encoding import FEATURES, LABEL_IDX
 # Convergence tolerance of the fits: tight enough that reported weights and AUCs are the optimum's to the
 # precision they are reported at, where Spark's default of 1e-6 stops a little short.
 DEFAULT_TOL = 1e-10
+# For fits that only the tolerance may end: without a penalty, rare categories that separate the classes take
+# many hundred iterations until the predictions are those of the optimum.
+UNTIL_CONVERGED = 2**31 - 1
 
 
 def logistic_estimator(reg_param: float, max_iter: int = 100, tol: float = DEFAULT_TOL) -> LogisticRegression:
@@ -54,10 +57,11 @@ def fit_logistic(
     """Fit on the labelled rows of an encoded table (features and label_idx columns).
 
     Only the two columns the fit reads are persisted (memory, spilling to disk), once, for the duration of
-    the fit: every L-BFGS iteration then re-reads them instead of re-running the scan and the encoder.
+    the fit, so that its first passes do not re-run the scan and the encoder.  A table that is persisted
+    already is read as it is.
     """
     rows = labelled(encoded).select(FEATURES, LABEL_IDX)
-    if rows.storageLevel != StorageLevel.NONE:
+    if encoded.storageLevel != StorageLevel.NONE:
         return logistic_estimator(reg_param, max_iter, tol).fit(rows)
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:

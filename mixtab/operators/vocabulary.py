@@ -20,10 +20,6 @@ from pyspark.sql import functions as F
 
 from mixtab.spec import FeatureSpec
 
-# Largest vocabulary a column may have; a vocabulary lives on the driver and sets the model's width, so an
-# identifier-like column is refused rather than silently turned into a huge model.
-MAX_VOCABULARY = 1_000_000
-
 
 def stack_values(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and column: ``(*keep, column_name, value)``; values cast to string."""
@@ -78,18 +74,18 @@ def fit_vocabularies(df: DataFrame, columns: Sequence[str]) -> dict[str, list[st
     for c, values in vocab.items():
         if not values:
             raise ValueError(f"column {c!r} has no values to learn a vocabulary from")
-        if len(values) > MAX_VOCABULARY:
-            raise ValueError(f"column {c!r} has {len(values)} distinct values; too many to one-hot encode")
     return vocab
 
 
 def fit_label_vocabulary(df: DataFrame, label: str) -> list[str]:
-    """The two label values, commoner first (ties: smaller value first); fails unless exactly two occur."""
-    rows = value_counts(df, [label]).collect()
-    values = order_vocabulary([(r["value"], r["n_rows"]) for r in rows])
-    if len(values) != 2:
-        raise ValueError(f"label column {label!r} must hold exactly two values, found {len(values)}: {values[:5]}")
-    return values
+    """The two label values, commoner first (ties: smaller value first); fails unless exactly two occur.
+
+    Three values are enough to know that there are too many, so no more reach the driver.
+    """
+    rows = value_counts(df, [label]).limit(3).collect()
+    if len(rows) != 2:
+        raise ValueError(f"label column {label!r} must hold exactly two values, found {'more' if rows[2:] else len(rows)}")
+    return order_vocabulary([(r["value"], r["n_rows"]) for r in rows])
 
 
 def label_index_table(df: DataFrame, label: str) -> DataFrame:

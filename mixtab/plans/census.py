@@ -24,6 +24,7 @@ from mixtab.operators.encoding import (
     one_hot_slots,
 )
 from mixtab.operators.logistic import (
+    UNTIL_CONVERGED,
     coefficient_rows,
     feature_std,
     fit_logistic,
@@ -85,14 +86,14 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set one-hot slots (last index dropped) of all eight categorical columns for every training row."""
     train, _ = census_tables(spark, data_dir)
     encoder = fit_encoder(train, ALL_BLOCKS)
-    return one_hot_slots(encoder.transform(train), ALL_BLOCKS, ["row_id"])
+    return one_hot_slots(encoder.transform(train), encoder, ALL_BLOCKS, ["row_id"])
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero slots of each training row's parity feature vector."""
     train, _ = census_tables(spark, data_dir)
     encoder = fit_encoder(train, PARITY)
-    return nonzero_slots(encoder.transform(train), ["row_id"])
+    return nonzero_slots(encoder.transform(train), encoder, PARITY, ["row_id"])
 
 
 def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = census_tables(spark, data_dir)
     encoder = fit_encoder(train, PARITY)
     parts = [
-        nonzero_slots(encoder.transform(df).withColumn("source", F.lit(name)), ["source", "row_id"])
+        nonzero_slots(encoder.transform(df).withColumn("source", F.lit(name)), encoder, PARITY, ["source", "row_id"])
         for name, df in (("train", train), ("test", test))
     ]
     return parts[0].unionByName(parts[1])
@@ -160,7 +161,7 @@ def logistic_fit_default(spark: SparkSession, data_dir: str) -> DataFrame:
     train, _ = census_tables(spark, data_dir)
     encoder = fit_encoder(train, PARITY)
     encoded = encoder.transform(train)
-    model = fit_logistic(encoded, 0.0)
+    model = fit_logistic(encoded, 0.0, UNTIL_CONVERGED)
     return coefficients(spark, encoder, model, encoded, PARITY)
 
 

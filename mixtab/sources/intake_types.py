@@ -31,6 +31,8 @@ def file_type_drift(lines: DataFrame) -> DataFrame:
     )
     values = (
         data_lines(first)
+        # A line with a field too many or too few says nothing about the types of the columns.
+        .where(F.size(fields(F.col("_text"))) == len(CENSUS_FIELDS))
         .select(
             "file_name",
             "office_code",

@@ -81,6 +81,8 @@ def test_type_drift_flags_files_whose_numbers_are_text(spark):
     rows = [("a.csv", "A", dt.date(2026, 1, 30), t, 1, HEADER), ("a.csv", "A", dt.date(2026, 1, 30), t, 2, good)]
     rows += [("b.csv", "B", dt.date(2026, 1, 30), t, 1, HEADER), ("b.csv", "B", dt.date(2026, 1, 30), t, 2, good),
              ("b.csv", "B", dt.date(2026, 1, 30), t, 3, wordy)]
+    # A line with a field too many is no drift.
+    rows += [("a.csv", "A", dt.date(2026, 1, 30), t, 3, good + ",extra")]
     out = file_type_drift(_lines(spark, rows)).collect()
     by = {(r["file_name"], r["position"]): r for r in out}
     assert by[("a.csv", 1)]["inferred_type"] == "int" and not by[("a.csv", 1)]["drifted"]

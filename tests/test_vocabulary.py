@@ -1,6 +1,6 @@
 import pytest
 
-from mixtab.operators.encoding import fit_encoder, one_hot_slots
+from mixtab.operators.encoding import fit_encoder, nonzero_slots, one_hot_slots
 from mixtab.operators.vocabulary import fit_vocabularies, label_index_table, vocabulary_table
 from mixtab.plans import census, census_sql
 from mixtab.spec import FeatureSpec
@@ -49,11 +49,35 @@ def test_one_hot_drops_last_index(spark):
     df = spark.createDataFrame([(1, "z", "p"), (2, "z", "q"), (3, "b", "p"), (4, "a", "q")], "row_id long, c string, label string")
     spec = FeatureSpec(numeric=(), encoded=("c",))
     enc = fit_encoder(df, spec)
-    got = {(r["row_id"], r["slot"]) for r in one_hot_slots(enc.transform(df), spec, ["row_id"]).collect()}
+    got = {(r["row_id"], r["slot"]) for r in one_hot_slots(enc.transform(df), enc, spec, ["row_id"]).collect()}
     # vocabulary z, a, b: z -> slot 0, a -> slot 1, b (last) -> nothing
     assert got == {(1, 0), (2, 0), (4, 1)}
 
 
+def test_a_column_with_one_value_has_no_slots(spark):
+    df = spark.createDataFrame([(1, "z", "u", "p"), (2, "y", "u", "q"), (3, "z", "u", "p")], "row_id long, c string, one string, label string")
+    for invalid, width in (("skip", 1), ("keep", 3)):
+        spec = FeatureSpec(numeric=("row_id",), encoded=("one", "c"), invalid=invalid)
+        enc = fit_encoder(df, spec)
+        encoded = enc.transform(df)
+        dense = {(r["row_id"], i, v) for r in encoded.collect() for i, v in enumerate(r["features"].toArray()) if v}
+        assert encoded.first()["features"].size == width + 1
+        assert {tuple(r) for r in nonzero_slots(encoded, enc, spec, ["row_id"]).collect()} == dense
+
+
+def test_unseen_values_fail_when_asked_to(spark):
+    df = spark.createDataFrame([("a", "p"), ("b", "q")], "c string, label string")
+    encoder = fit_encoder(df, FeatureSpec(numeric=(), encoded=("c",), invalid="error"))
+    with pytest.raises(Exception):
+        encoder.transform(spark.createDataFrame([("new", "p")], df.schema)).collect()
+
+
+def test_a_label_like_an_identifier_is_refused(spark):
+    df = spark.range(1000).selectExpr("'a' as c", "cast(id as string) as label")
+    with pytest.raises(ValueError, match="found more"):
+        fit_encoder(df, FeatureSpec(numeric=(), encoded=("c",)))
+
+
 def test_string_index_matches_sql(spark, sf001):
     got = census.string_index(spark, sf001).select("column_name", "value", "idx", "n_rows").collect()
     rows_equal(got, duck(sf001).sql(census_sql.VOCABULARY_SQL).fetchall())
