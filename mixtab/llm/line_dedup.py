@@ -16,8 +16,11 @@ SIMILARITY = 0.8
 BANDS, ROWS = 8, 3
 #: Shingles of up to 12 characters begin at every word and every 6th character of longer words.
 SHINGLE = r"(?s)(?=(.{1,12}))\S{1,6}\s*"
-#: A line has at least one character other than white space; others are layout and stay.
-HAS_TEXT = r"\S"
+#: Signatures cut words in the same places and take each piece with the next two, which costs less than cutting out
+#: overlapping shingles.  They only propose pairs; the shingles decide.
+PIECE = r"\S{1,6}\s*"
+#: A line has at least one other character than these; others are layout and stay.
+BLANKS = " \t\n\x0b\f\r"
 
 
 def near_lines(docs: DataFrame) -> DataFrame:
@@ -27,8 +30,9 @@ def near_lines(docs: DataFrame) -> DataFrame:
     In each band's bucket a line meets the bucket's first line and the one before it, in an order that differs from
     bucket to bucket.  So the work grows with the number of lines, however many near copies a line has.
     """
-    lines = _lines(docs).select("line_key", F.explode(_shingles(F.col("line"))).alias("shingle"))
-    hashed = lines.select("line_key", F.hash("shingle").alias("h"))
+    pieces = _lines(docs).select("line_key", F.regexp_extract_all("line", F.lit(PIECE), F.lit(0)).alias("pieces"))
+    each = pieces.select("line_key", "pieces", F.posexplode("pieces").alias("i", "piece"))
+    hashed = each.select("line_key", F.hash("piece", *(F.get("pieces", F.col("i") + n) for n in (1, 2))).alias("h"))
     seeds = random.Random(11)
     # XOR with a constant permutes the hashes, so each minimum is that of another permutation.
     minima = [F.min(F.col("h").bitwiseXOR(F.lit(seeds.randrange(-(2**31), 2**31)))).alias(f"m{i}") for i in range(BANDS * ROWS)]
@@ -72,7 +76,7 @@ def _row() -> Column:
 
 def _lines(docs: DataFrame) -> DataFrame:
     split = docs.select("doc_id", _row().alias("row"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    plain = split.where(F.col("line").rlike(HAS_TEXT)).withColumn("line", F.lower(F.trim("line")))
+    plain = split.where(F.ltrim("line", F.lit(BLANKS)) != "").withColumn("line", F.lower(F.trim("line")))
     return plain.withColumn("line_key", F.xxhash64("line"))
 
 
