@@ -30,7 +30,7 @@ def _share(part: Column, whole: str) -> Column:
 def features(docs: DataFrame, *keep: str) -> DataFrame:
     """The model's inputs for each document, besides the columns named.  A null text counts as empty."""
     text = F.coalesce("text", F.lit(""))
-    known = F.col("n_chars").cast("double") if "n_chars" in docs.columns else F.lit(None).cast("double")
+    known = F.col("n_chars").try_cast("double") if "n_chars" in docs.columns else F.lit(None).cast("double")
     base = docs.select(*keep, text.alias("_text"), known.alias("_known"))
     split = base.select(
         *keep, "_text", "_known", F.filter(F.split("_text", r"[\x20\x09-\x0D]+"), lambda w: w != "").alias("words")
@@ -58,7 +58,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> PipelineModel | None:
     share = min(1.0, MOST_LABELLED / max(n, 1))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < share * (1 << 30)
     # The sample has a fixed size, so a few partitions hold it; each of the many passes starts a task for each.
-    rows = features(docs.join(marked.where(drawn), "doc_id"), "label").repartition(8).cache()
+    inputs = docs.select("doc_id", *(c for c in ("text", "n_chars") if c in docs.columns))
+    rows = features(inputs.join(marked.where(drawn), "doc_id"), "label").repartition(8).cache()
     try:
         if rows.select("label").distinct().count() < 2:
             return None
