@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mixtab.llm.staging import staged
-from mixtab.llm.tokens import WordTokenizer
+from mixtab.llm.tokens import ENCODED_BYTES, word_tokenizer
 from mixtab.llm.words import sliced
 
 SEQUENCE_TOKENS = 2048
@@ -39,9 +39,9 @@ def token_pieces(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(tokenizer_json)
+        tokenizer = word_tokenizer(tokenizer_json)
         for batch in batches:
-            for part in sliced(batch, "text"):
+            for part in sliced(batch, "text", ENCODED_BYTES):
                 yield _cut(part.column("doc_id"), *tokenizer.encode(part.column("text")))
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _PIECES)

@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
+import os
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from mixtab.llm.words import Words
 
 #: A control character that is one token wherever it stands alone; it parts the words of one call.
 MARK = "\x01"
-#: Different words a task remembers; beyond that it starts anew.
-REMEMBERED_WORDS = 1_500_000
+#: Different words a Python process remembers; beyond that it starts anew.
+REMEMBERED_WORDS = 1_000_000
+#: Text bytes encoded at a time; a word needs some 50 times its own size while it is looked up.
+ENCODED_BYTES = 1_000_000
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(tokenizer_json: str) -> WordTokenizer:
+    """The tokenizer of this Python process, so that later tasks know the words of earlier ones."""
+    # Spark gives each task one core; threads of the tokenizer's own would take those of other tasks.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordTokenizer(tokenizer_json)
 
 
 class WordTokenizer:
@@ -33,9 +47,13 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in order, and where each text's ids begin (one more entry than texts)."""
         words = Words(texts)
-        hashes, where, inverse = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        self._learn(words, hashes, where)
-        at = np.searchsorted(self._hashes, hashes)[inverse] if len(hashes) else np.zeros(0, np.int64)
+        coded = pc.dictionary_encode(pa.array(words.hashes()))
+        hashes, which = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        # Codes are given in order of appearance, so each new one exceeds all before it.
+        where = np.flatnonzero(np.diff(np.maximum.accumulate(which), prepend=-1)) if len(which) else which
+        order = np.argsort(hashes)
+        self._learn(words, hashes[order], where[order])
+        at = np.searchsorted(self._hashes, hashes)[which]
         count = self._count[at]
         ends = np.concatenate([[0], np.cumsum(count)])
         within = np.arange(ends[-1]) - np.repeat(ends[:-1], count)
@@ -44,19 +62,19 @@ class WordTokenizer:
     def _learn(self, words: Words, hashes: np.ndarray, where: np.ndarray) -> None:
         if len(self._hashes) > REMEMBERED_WORDS:
             self._forget()
-        new = ~np.isin(hashes, self._hashes, assume_unique=True)
+        place = np.searchsorted(self._hashes, hashes)
+        new = np.append(self._hashes, np.uint64(0))[place] != hashes
+        new |= place == len(self._hashes)
         if not new.any():
             return
-        where, data = where[new], words.data.tobytes()
+        where, place, data = where[new], place[new], words.data.tobytes()
         spelled = [data[a:b].decode() for a, b in zip(words.starts[where].tolist(), words.ends[where].tolist())]
         ids, count = self._encode_words(spelled)
         first = len(self._ids) + np.cumsum(count) - count
         self._ids = np.concatenate([self._ids, ids])
-        known = np.concatenate([self._hashes, hashes[new]])
-        order = np.argsort(known)
-        self._hashes = known[order]
-        self._first = np.concatenate([self._first, first])[order]
-        self._count = np.concatenate([self._count, count])[order]
+        self._hashes = np.insert(self._hashes, place, hashes[new])
+        self._first = np.insert(self._first, place, first)
+        self._count = np.insert(self._count, place, count)
 
     def _encode_words(self, spelled: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of many words in order, and how many each word has.  Many words go into one text."""
