@@ -154,23 +154,14 @@ def start_scoring(
 _DAILY_COLUMNS = ("collected_on", "n_scored", "n_labelled", "n_wrong")
 
 
-def _latest_version(spark: SparkSession, root: str, before: int) -> DataFrame | None:
-    """The newest totals version written by a batch before ``before``, or None for the first batch."""
+def _latest_version(spark: SparkSession, root: str) -> DataFrame | None:
+    """The totals of the newest finished batch, or None before the first."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(root)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return None
-    ids = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            n = int(name.split("=", 1)[1])
-            if n < before:
-                ids.append(n)
-    if not ids:
-        return None
-    return spark.read.parquet(_batch_path(root, max(ids)))
+    done = fs.globStatus(jvm.org.apache.hadoop.fs.Path(hpath, "batch_id=*/_SUCCESS")) or []
+    ids = [int(status.getPath().getParent().getName().split("=", 1)[1]) for status in done]
+    return spark.read.parquet(_batch_path(root, max(ids))) if ids else None
 
 
 def deadline_micros(day, days_after: int):
@@ -227,7 +218,8 @@ def start_daily_monitor(
                     ),
                 )
             )
-            previous = _latest_version(session, totals_root, batch_id)
+            # Every batch writes its totals before the next one starts.
+            previous = session.read.parquet(_batch_path(totals_root, batch_id - 1)) if batch_id else None
             clock = stats["clock"]
             if previous is not None:
                 prev_clock = previous.agg(F.max("clock_us")).first()[0]
@@ -274,7 +266,7 @@ def start_daily_monitor(
 
 def read_daily(spark: SparkSession, daily_path: str) -> DataFrame:
     """Latest per-day counts with the error rate; ``final`` tells whether a day can still change."""
-    latest = _latest_version(spark, f"{daily_path.rstrip('/')}/totals", 1 << 62)
+    latest = _latest_version(spark, f"{daily_path.rstrip('/')}/totals")
     if latest is None:
         return spark.createDataFrame(
             [], "collected_on date, n_scored bigint, n_labelled bigint, n_wrong bigint, error_rate double, final boolean"

@@ -2,7 +2,7 @@ import datetime as dt
 
 
 from mixtab.plans import intake_jobs, intake_sql
-from mixtab.sources.intake import parsed_intake, quarantine_of, records_of
+from mixtab.sources.intake import earliest_deliveries, parsed_intake, quarantine_of, records_of
 from mixtab.sources.tables import INTAKE_SCHEMA
 from tests.oracle import duck, rows_equal
 
@@ -89,3 +89,19 @@ def test_type_drift_flags_files_whose_numbers_are_text(spark):
     assert by[("b.csv", 1)]["inferred_type"] == "string" and by[("b.csv", 1)]["drifted"]
     assert by[("b.csv", 5)]["column_name"] == "education-num"
     assert sum(r["drifted"] for r in out) == 1
+
+
+def test_only_the_earliest_delivery_counts_however_the_join_runs(spark):
+    # Made-up deliveries: one file three times, one once, and lines that lack a file name or an arrival.
+    at = [dt.datetime(2026, 1, d) for d in (7, 8, 9)]
+    rows = [("a", "A1", None, t, n, f"{t.day}") for t in at for n in (1, 2)]
+    rows += [("b", "A1", None, at[2], 1, "9"), (None, "A1", None, at[0], 1, "x"), ("a", "A1", None, None, 3, "x")]
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    try:
+        for size in (before, "-1"):
+            spark.conf.set(threshold, size)
+            kept = earliest_deliveries(_lines(spark, rows)).collect()
+            assert sorted((r.file_name, r.line_no, r.line) for r in kept) == [("a", 1, "7"), ("a", 2, "7"), ("b", 1, "9")]
+    finally:
+        spark.conf.set(threshold, before)

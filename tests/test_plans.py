@@ -46,11 +46,10 @@ def test_vocabulary_scan_reads_only_its_columns(spark, sf0001):
 def test_landed_lines_are_not_shuffled(spark, sf0001):
     lines = read_intake(spark, sf0001)
     p = plan(earliest_deliveries(lines).select(F.length("line")))
-    assert "BroadcastHashJoin" in p and "LeftSemi" in p
-    # the only exchange feeds the per-file minimum, which reads two narrow columns
-    scans = [s for s in p.split("\n") if "FileScan parquet" in s]
-    assert len(scans) == 2
-    assert p.count("Exchange hashpartitioning") == 1
+    assert "BroadcastHashJoin" in p and "LeftAnti" in p
+    # only the files delivered again are sent anywhere
+    assert "Exchange hashpartitioning" not in p
+    assert p.count("BroadcastExchange") == 1
 
 
 def test_exact_auc_never_gathers_rows_in_one_partition(spark):
