@@ -15,7 +15,7 @@ ROUNDS = 10
 EMAIL = r"[A-Za-z0-9_][A-Za-z0-9_.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 DATE = r"(?<![0-9])(?:19|20)[0-9]{2}([-/])[01][0-9]\1[0-3][0-9](?![0-9])"
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])"
-PHONE = r"(?<![0-9A-Za-z])(?:\+?1[ .-]?)?(?:\([2-9][0-9]{2}\) ?|[2-9][0-9]{2}[ .-])[2-9][0-9]{2}[ .-][0-9]{4}(?![0-9])"
+PHONE = r"(?<![0-9A-Za-z])(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9])"
 SOCIAL = r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"
 CARD = r"(?<![0-9A-Za-z])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])"
 PATTERN = "|".join([EMAIL, DATE, ADDRESS, PHONE, SOCIAL, CARD])
@@ -115,18 +115,27 @@ def _address(match: Column, key: str) -> Column:
 
 
 def _phone(match: Column, key: str) -> Column:
-    """Area and exchange codes stay between 200 and 999; a leading country code stays."""
+    """Area and exchange codes from 200 on, which valid numbers have, stay there, and so do those below.
+
+    A leading country code stays.
+    """
     digits = _digits(match)
     number = lambda start, n: F.substring(F.right(digits, F.lit(10)), start, n).cast("long")
-    high, low = (number(1, 3) - 200) * 100 + number(7, 2), (number(4, 3) - 200) * 100 + number(9, 2)
-    new = permuted(high, low, 80000, 80000, key + "phone")
+    parts = F.struct(number(1, 3).alias("area"), number(4, 3).alias("exchange"), number(7, 2).alias("left"), number(9, 2).alias("right"))
+
+    def moved(n: Column) -> Column:
+        least = [F.when(n[code] < 200, 0).otherwise(200) for code in ("area", "exchange")]
+        highs, lows = (F.when(n[code] < 200, 20000).otherwise(80000) for code in ("area", "exchange"))
+        high, low = (n["area"] - least[0]) * 100 + n["left"], (n["exchange"] - least[1]) * 100 + n["right"]
 
-    def shown(p: Column) -> Column:
-        area, exchange = F.floor(p["a"] / 100) + 200, F.floor(p["b"] / 100) + 200
-        line = F.lpad(((p["a"] % 100) * 100 + p["b"] % 100).cast("string"), 4, "0")
-        return F.concat(F.when(F.length(digits) == 11, "1").otherwise(""), area, exchange, line)
+        def shown(p: Column) -> Column:
+            codes = (F.lpad((F.floor(p[half] / 100) + start).cast("string"), 3, "0") for half, start in zip("ab", least))
+            line = F.lpad(((p["a"] % 100) * 100 + p["b"] % 100).cast("string"), 4, "0")
+            return F.concat(F.when(F.length(digits) == 11, "1").otherwise(""), *codes, line)
 
-    return _with(_with(new, shown), lambda d: _refilled(match, d))
+        return _with(permuted(high, low, highs, lows, key + "phone"), shown)
+
+    return _with(_with(parts, moved), lambda d: _refilled(match, d))
 
 
 def _social(match: Column, key: str) -> Column:
