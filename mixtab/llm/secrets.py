@@ -25,9 +25,12 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 #: Words that make a string near them suspicious, and how many characters before it are searched for them.
 SENSITIVE = re.compile(r"(?ai:password|passwd|pwd|secret|token|api.?key|private.?key|credential|authorization|bearer|signature)")
 NEAR = 40
-CANDIDATE = re.compile(r"(?=[A-Za-z0-9+/_=.-]*[0-9])[A-Za-z0-9+/_=-][A-Za-z0-9+/_=.-]{14,}[A-Za-z0-9+/_=-]")
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-][A-Za-z0-9+/_=.-]{14,}[A-Za-z0-9+/_=-]")
 #: Compressed bytes that each character must add. Random hex digits add 0.5, names and paths in the dictionary far less.
 NOVELTY = 0.45
+#: The same for strings without digits: random letters add about 1, names in program code mostly 0.4 to 0.8.
+NOVELTY_OF_LETTERS = 0.85
+DIGIT = re.compile("[0-9]")
 #: What code and configuration hold beside secrets: the compressor knows these strings beforehand.
 IDENTIFIERS = """
 password passwd secret token api_key apikey access_key private_key public_key client_id client_secret credential
@@ -42,17 +45,25 @@ your_password_here changeme placeholder 0123456789 1234567890 abcdefghijklmnopqr
 
 
 class Novelty:
-    """Bytes that a string adds to the compressed size of the text around it."""
+    """Bytes for each character that a string adds to the compressed size of the text around it.
+
+    Other copies of the string there are blanked first: a secret used twice is as new as one used once.
+    """
 
     def __init__(self):
         known = zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self._compressor = zstandard.ZstdCompressor(level=6, dict_data=known, write_content_size=False)
 
     def __call__(self, text: str, start: int, end: int) -> float:
-        around = text[max(0, start - 200) : start] + text[end : end + 200]
-        whole = around + text[start:end]
+        string, n = text[start:end], end - start
+        copy = string.strip("+/_=.-") or string
+        blank = " " * len(copy)
+        # Looked for a string's length further out, so that copies across the border are found too.
+        before = text[max(0, start - 200 - n) : start].replace(copy, blank)[-200:]
+        around = before + text[end : end + 200 + n].replace(copy, blank)[:200]
+        whole = around + string
         size = lambda s: len(self._compressor.compress(s.encode(errors="replace")))
-        return (size(whole) - size(around)) / (end - start)
+        return (size(whole) - size(around)) / n
 
 
 def spans(text: str, novelty: Novelty) -> list[tuple[int, int, int]]:
@@ -70,7 +81,8 @@ def spans(text: str, novelty: Novelty) -> list[tuple[int, int, int]]:
         while (m := CANDIDATE.search(text, at)) and m.start() <= word.end() + NEAR:
             at = reached = m.end()
             covered = any(a < m.end() and m.start() < b for a, _, b in found)
-            if not covered and novelty(text, m.start(), m.end()) >= NOVELTY:
+            least = NOVELTY if DIGIT.search(m[0]) else NOVELTY_OF_LETTERS
+            if not covered and novelty(text, m.start(), m.end()) >= least:
                 found.append((m.start(), 3, m.end()))
     return sorted(found)
 
