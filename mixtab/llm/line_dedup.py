@@ -14,11 +14,14 @@ from mixtab.llm.staging import staged
 SIMILARITY = 0.8
 #: Signatures of 8 bands with 3 minima find 99.7% of pairs at a similarity of 0.8, and more above.
 BANDS, ROWS = 8, 3
-#: Shingles of up to 12 characters begin at every word and every 6th character of longer words.
-SHINGLE = r"(?s)(?=(.{1,12}))\S{1,6}\s*"
-#: Signatures cut words in the same places and take each piece with the next two, which costs less than cutting out
-#: overlapping shingles.  They only propose pairs; the shingles decide.
-PIECE = r"\S{1,6}\s*"
+#: Every 12 characters in a row are a shingle, so an edit changes only those around it; a shorter line is one itself.
+SHINGLE = r"(?s)(?=(.{12}|^.{1,11}\z))."
+#: Lines in a bucket from which they are first compared with a leader, not with each other.
+CROWDED = 10
+#: Lines of a bucket that one key of the join holds when all its pairs are made.
+BLOCK = 500
+#: Numbers of 64 bits that sum up a line's shingles, to rule out pairs before their sets are read.
+WORDS = 8
 #: A line has at least one other character than these; others are layout and stay.
 BLANKS = " \t\n\x0b\f\r"
 
@@ -27,23 +30,27 @@ def near_lines(docs: DataFrame) -> DataFrame:
     """Groups of similar lines: ``line_key`` and ``component`` for each line text that has a near copy.
 
     Lines are compared in lower case and without outer white space; equal ones share a key and are compared once.
-    In each band's bucket a line meets the bucket's first line and the one before it, in an order that differs from
-    bucket to bucket.  So the work grows with the number of lines, however many near copies a line has.
+    In each band's bucket a line first meets the bucket's first line and the one before it, in an order that differs
+    from bucket to bucket, and then in crowded buckets a leader.  This links most near copies with work that grows with
+    the number of lines.  Then all pairs left in a bucket between different components are compared, so that no link
+    between lines that share a bucket is missing.
     """
-    pieces = _lines(docs).select("line_key", F.regexp_extract_all("line", F.lit(PIECE), F.lit(0)).alias("pieces"))
-    each = pieces.select("line_key", "pieces", F.posexplode("pieces").alias("i", "piece"))
-    hashed = each.select("line_key", F.hash("piece", *(F.get("pieces", F.col("i") + n) for n in (1, 2))).alias("h"))
+    hashed = _lines(docs).select("line_key", F.explode(_shingles(F.col("line"))).alias("shingle")).select("line_key", F.hash("shingle").alias("h"))
     seeds = random.Random(11)
     # XOR with a constant permutes the hashes, so each minimum is that of another permutation.
     minima = [F.min(F.col("h").bitwiseXOR(F.lit(seeds.randrange(-(2**31), 2**31)))).alias(f"m{i}") for i in range(BANDS * ROWS)]
     signed = hashed.groupBy("line_key").agg(*minima)
     bands = [F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)]
-    buckets = signed.select("line_key", F.explode(F.array(*bands)).alias("bucket"))
-    order = "over (partition by bucket order by line_key ^ bucket)"
-    met = buckets.select("line_key", F.expr(f"first(line_key) {order}").alias("first"), F.expr(f"lag(line_key) {order}").alias("before"))
-    pairs = met.where("before is not null").select("line_key", F.explode(F.array_distinct(F.array("first", "before"))).alias("other"))
-    pairs = staged(pairs.select(F.least("line_key", "other").alias("a"), F.greatest("line_key", "other").alias("b")).distinct(), "pairs")
-    return connected(_checked(pairs, docs)).withColumnRenamed("node", "line_key")
+    buckets = staged(_shared(signed.select("line_key", F.explode(F.array(*bands)).alias("bucket")), "line_key"), "buckets")
+    sets = staged(_sets(buckets, docs), "line-sets")
+
+    links = staged(_checked(_pairs_in_turn(buckets), sets), "links")
+    for pairs_of in (_pairs_with_leaders, _pairs_between):
+        between = staged(_between(buckets, connected(links)), "between")
+        if between.isEmpty():
+            break
+        links = links.unionByName(staged(_checked(pairs_of(between, sets), sets), "links"))
+    return connected(links).withColumnRenamed("node", "line_key")
 
 
 def without_near_lines(docs: DataFrame) -> DataFrame:
@@ -84,11 +91,84 @@ def _shingles(line: Column) -> Column:
     return F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
 
 
-def _checked(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs whose shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
+def _shared(buckets: DataFrame, by: str) -> DataFrame:
+    """The rows of buckets that hold two different values of ``by`` or more."""
+    ends = {"low": F.expr(f"min({by}) over (partition by bucket)"), "high": F.expr(f"max({by}) over (partition by bucket)")}
+    return buckets.withColumns(ends).where("low < high").drop("low", "high")
+
+
+def _sets(buckets: DataFrame, docs: DataFrame) -> DataFrame:
+    """The hashed shingles of each line in the buckets, and their number ``n``."""
+    wanted = buckets.select("line_key").distinct()
     texts = _lines(docs).select("line_key", "line").join(wanted, "line_key", "left_semi").dropDuplicates(["line_key"])
-    sets = staged(texts.select("line_key", F.array_distinct(_shingles(F.col("line"))).alias("set")), "line-sets")
-    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
-    common = both.select("a", "b", F.size(F.array_intersect("set_a", "set_b")).alias("common"), F.expr("size(set_a) + size(set_b)").alias("sizes"))
+    hashes = F.array_distinct(F.transform(_shingles(F.col("line")), lambda s: F.xxhash64(s)))
+    return texts.select("line_key", hashes.alias("set")).withColumn("n", F.size("set"))
+
+
+def _pairs(met: DataFrame, a: str, b: str) -> DataFrame:
+    return met.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()
+
+
+def _pairs_in_turn(buckets: DataFrame) -> DataFrame:
+    """Each line with the first one of its bucket and the one before it."""
+    order = "over (partition by bucket order by line_key ^ bucket)"
+    met = buckets.select("line_key", F.expr(f"first(line_key) {order}").alias("first"), F.expr(f"lag(line_key) {order}").alias("before"))
+    return _pairs(met.where("before is not null").select("line_key", F.explode(F.array("first", "before")).alias("other")), "line_key", "other")
+
+
+def _between(buckets: DataFrame, found: DataFrame) -> DataFrame:
+    """Rows of buckets that different components share, each with its line's component ``own``."""
+    own = buckets.join(found, buckets.line_key == found.node, "left")
+    return _shared(own.select("bucket", "line_key", F.coalesce("component", "line_key").alias("own")), "own")
+
+
+def _pairs_with_leaders(between: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each line of a crowded bucket with the bucket's leader, if that is of another component.
+
+    The leader is the line most like all others together: the one whose shingles are the most common for their number.
+    Among edited copies that is their original, which may be the only line that all of them resemble.
+    """
+    crowds = between.groupBy("bucket").count().where(F.col("count") >= CROWDED)
+    crowded = between.join(crowds, "bucket", "left_semi")
+    each = sets.join(crowded.select("line_key").distinct(), "line_key", "left_semi").select("line_key", "n", F.explode("set").alias("shingle"))
+    often = each.groupBy("shingle").agg(F.count("*").alias("often"))
+    central = each.join(often, "shingle").groupBy("line_key").agg((F.sum("often") / F.sqrt(F.first("n"))).alias("central"))
+    leaders = crowded.join(central, "line_key").groupBy("bucket").agg(F.max(F.struct("central", "line_key", "own")).alias("leader"))
+    met = crowded.join(leaders, "bucket").where("own <> leader.own")
+    return _pairs(met.select("line_key", F.col("leader.line_key").alias("other")), "line_key", "other")
+
+
+def _parities(between: DataFrame, sets: DataFrame) -> DataFrame:
+    """For each line ``n`` and 512 bits, each saying whether an odd number of its shingles falls on it.
+
+    Two lines differ in at least as many shingles as in bits.
+    """
+    each = sets.join(between.select("line_key").distinct(), "line_key", "left_semi").select("line_key", "n", F.explode("set").alias("h"))
+    bit = "bit_xor(if((h & {0}) = {1}, shiftleft(1L, cast(shiftright(h, 3) & 63 as int)), 0L))"
+    return each.groupBy("line_key").agg(F.first("n").alias("n"), *(F.expr(bit.format(WORDS - 1, w)).alias(f"w{w}") for w in range(WORDS)))
+
+
+def _pairs_between(between: DataFrame, sets: DataFrame) -> DataFrame:
+    """All pairs in a bucket that lie in different components and may be similar by their numbers and bits.
+
+    A large bucket is dealt out in blocks: each line is in one block on the left side and in all on the right.
+    """
+    blocks = between.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    rows = between.join(staged(_parities(between, sets), "parities"), "line_key").join(blocks, "bucket")
+    columns = ["line_key", "own", "n", *(f"w{w}" for w in range(WORDS))]
+    side = lambda block, s: rows.select("bucket", F.expr(block).alias("block"), *(F.col(c).alias(c + s) for c in columns))
+    left, right = side("pmod(xxhash64(line_key), blocks)", "_a"), side("explode(sequence(0, blocks - 1))", "_b")
+    differ = " + ".join(f"bit_count(w{w}_a ^ w{w}_b)" for w in range(WORDS))
+    # Sets with n_a + n_b shingles and a similarity s differ in (1 - s) / (1 + s) of them.
+    similar = f"own_a < own_b and (1 + {SIMILARITY}) * ({differ}) <= (1 - {SIMILARITY}) * (n_a + n_b)"
+    met = left.join(right, ["bucket", "block"]).where(f"{similar} and least(n_a, n_b) >= {SIMILARITY} * greatest(n_a, n_b)")
+    return _pairs(met, "line_key_a", "line_key_b")
+
+
+def _checked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose shingle sets are similar enough."""
+    pairs = staged(pairs, "pairs")
+    side = lambda s: sets.select(F.col("line_key").alias(s), F.col("set").alias(f"set_{s}"), F.col("n").alias(f"n_{s}"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    common = both.select("a", "b", F.size(F.array_intersect("set_a", "set_b")).alias("common"), F.expr("n_a + n_b").alias("sizes"))
     return common.where(F.col("common") >= SIMILARITY * (F.col("sizes") - F.col("common"))).select("a", "b")

@@ -1,5 +1,4 @@
 import random
-import re
 from itertools import combinations
 
 from mixtab.llm.line_dedup import near_lines, without_near_lines
@@ -8,7 +7,8 @@ SCHEMA = "doc_id long, text string, removed_lines string"
 
 
 def shingles(line):
-    return {m[1] for m in re.finditer(r"(?s)(?=(.{1,12}))\S{1,6}\s*", line.strip().lower())}
+    line = line.strip().lower()
+    return {line[i : i + 12] for i in range(max(1, len(line) - 11))}
 
 
 def groups_by_brute_force(lines):
@@ -48,6 +48,33 @@ def test_finds_the_groups_of_brute_force(spark):
     assert want <= len(kept) <= want * 1.05 + 1
 
 
+def test_edited_copies_that_only_their_original_links(spark):
+    """Made-up lines: 3,000 copies, each with three edits of its own, are less like one another than like the original."""
+    rng = random.Random(5)
+    letter = lambda: rng.choice("abcdefghijklmnopqrstuvwxyz     ")
+    original = "".join(letter() for _ in range(400)).strip().ljust(400, "x")
+    copies = []
+    for _ in range(3000):
+        copy = list(original)
+        for at in rng.sample(range(20, 380, 20), 3):
+            copy[at + rng.randrange(8)] = rng.choice("0123456789") + rng.choice("0123456789")
+        copies.append("".join(copy))
+    like = lambda a, b: len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b))
+    assert min(like(original, c) for c in copies) >= 0.8
+    assert sum(like(a, b) < 0.8 for a, b in zip(copies, copies[1:])) > 2000
+    docs = spark.createDataFrame([(i, line, None) for i, line in enumerate([*copies, original])], SCHEMA)
+    assert without_near_lines(docs).where("text <> ''").count() <= 10
+
+
+def test_lines_without_spaces(spark):
+    """Made-up lines of Chinese characters and a long address: a character more near the start leaves them near copies."""
+    rng = random.Random(6)
+    for signs in ("".join(map(chr, range(0x4E00, 0x5200))), "abcdefghijklmnopqrstuvwxyz0123456789/-_"):
+        line = "".join(rng.choices(signs, k=200))
+        docs = spark.createDataFrame([(1, line, None), (2, line[:3] + signs[0] + line[3:], None), (3, line[::-1], None)], SCHEMA)
+        assert [r.doc_id for r in without_near_lines(docs).where("text <> ''").orderBy("doc_id").collect()] == [1, 3]
+
+
 def test_one_line_of_each_group_stays(spark):
     a, b = "The quick brown fox jumps over the lazy dog again and again", "https://example.org/a/very/long/path/without/any/space/1"
     rows = [
