@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixtab.llm import (
+    filter_audit,
     jaccard_join,
     line_dedup,
     mixing,
@@ -87,3 +88,8 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies in sequences of 2048 tokens."""
     return packing.packed(read_table(spark, data_dir, "documents"), packing.word_tokenizer_json())
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language in every order they could run in."""
+    return filter_audit.audited(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
