@@ -9,9 +9,11 @@ from mixtab.llm import (
     filter_audit,
     jaccard_join,
     line_dedup,
+    link_trust,
     mixing,
     outliers,
     packing,
+    phrases,
     pseudonyms,
     quality_model,
     secrets,
@@ -93,3 +95,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What five text filters remove from each language in every order they could run in."""
     return filter_audit.audited(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together far more often than apart."""
+    return phrases.phrases(read_table(spark, data_dir, "documents"))
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the URL filters allow or block each page."""
+    return link_trust.judged_pages(read_table(spark, data_dir, "pages"))

@@ -73,6 +73,13 @@ class Spans:
     def word(self, i: int) -> bytes:
         return self.bytes[self.starts[i] : self.starts[i] + self.sizes[i]].tobytes()
 
+    def words(self, which: np.ndarray) -> pa.Array:
+        """The chosen words as texts."""
+        sizes = self.sizes[which]
+        offsets = np.concatenate([[0], np.cumsum(sizes)])
+        at = np.arange(offsets[-1]) + np.repeat(self.starts[which] - offsets[:-1], sizes)
+        return pa.LargeStringArray.from_buffers(len(which), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(self.bytes[at])).cast(pa.string())
+
     def _eight(self, at: np.ndarray, left: np.ndarray) -> np.ndarray:
         """Eight bytes from each place as a number, without those beyond the ``left`` last ones of a word."""
         every = np.ndarray(len(self.bytes) - 7, "<u8", self.bytes.data, strides=(1,))
