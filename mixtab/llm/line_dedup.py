@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from mixtab.llm.components import connected
 from mixtab.llm.staging import staged
 
-#: Share of common character shingles from which two lines are near copies.
-SIMILARITY = 0.8
+#: Percentage of common character shingles from which two lines are near copies.
+SIMILARITY = 80
 #: Signatures of 8 bands with 3 minima find 99.7% of pairs at a similarity of 0.8, and more above.
 BANDS, ROWS = 8, 3
 #: Every 12 characters in a row are a shingle, so an edit changes only those around it; a shorter line is one itself.
-SHINGLE = r"(?s)(?=(.{12}|^.{1,11}\z))."
+#: Shingles are cut from UTF-32, where every character takes 4 bytes, since finding a place in UTF-8 means walking to it.
+SHINGLE = 12 * 4
 #: Lines in a bucket from which they are first compared with a leader, not with each other.
 CROWDED = 10
 #: Lines of a bucket that one key of the join holds when all its pairs are made.
@@ -35,21 +36,23 @@ def near_lines(docs: DataFrame) -> DataFrame:
     the number of lines.  Then all pairs left in a bucket between different components are compared, so that no link
     between lines that share a bucket is missing.
     """
-    hashed = _lines(docs).select("line_key", F.explode(_shingles(F.col("line"))).alias("shingle")).select("line_key", F.hash("shingle").alias("h"))
+    wide = _lines(docs).select("line_key", _wide(F.col("line")).alias("wide"))
+    places = wide.select("line_key", "wide", F.explode(_places(F.col("wide"))).alias("at"))
+    hashed = places.select("line_key", F.hash(F.substr("wide", F.col("at"), F.lit(SHINGLE))).alias("h"))
     seeds = random.Random(11)
     # XOR with a constant permutes the hashes, so each minimum is that of another permutation.
     minima = [F.min(F.col("h").bitwiseXOR(F.lit(seeds.randrange(-(2**31), 2**31)))).alias(f"m{i}") for i in range(BANDS * ROWS)]
     signed = hashed.groupBy("line_key").agg(*minima)
     bands = [F.xxhash64(F.lit(b), *(f"m{b * ROWS + r}" for r in range(ROWS))) for b in range(BANDS)]
     buckets = staged(_shared(signed.select("line_key", F.explode(F.array(*bands)).alias("bucket")), "line_key"), "buckets")
-    sets = staged(_sets(buckets, docs), "line-sets")
+    texts = staged(_texts(buckets, docs), "line-texts")
 
-    links = staged(_checked(_pairs_in_turn(buckets), sets), "links")
+    links = staged(_checked(_pairs_in_turn(buckets), texts), "links")
     for pairs_of in (_pairs_with_leaders, _pairs_between):
         between = staged(_between(buckets, connected(links)), "between")
         if between.isEmpty():
             break
-        links = links.unionByName(staged(_checked(pairs_of(between, sets), sets), "links"))
+        links = links.unionByName(staged(_checked(pairs_of(between, texts), texts), "links"))
     return connected(links).withColumnRenamed("node", "line_key")
 
 
@@ -67,7 +70,7 @@ def without_near_lines(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "row", "line_no")
     first = lines.groupBy("of").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
     again = lines.join(first, "of").where(place > F.col("first"))
-    removed = again.groupBy("row").agg(F.collect_set("line_no").alias("gone")).withColumnRenamed("row", "of_row")
+    removed = staged(again.groupBy(F.col("row").alias("of_row")).agg(F.collect_set("line_no").alias("gone")), "lines-removed")
     left = F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("gone", i))
     found = docs.select(F.struct("*").alias("doc"), "text", _row().alias("row")).join(removed, F.expr("row = of_row"), "left")
     others = [f"doc.{c}" for c in docs.columns if c not in ("text", "removed_lines")]
@@ -87,8 +90,13 @@ def _lines(docs: DataFrame) -> DataFrame:
     return plain.withColumn("line_key", F.xxhash64("line"))
 
 
-def _shingles(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
+def _wide(line: Column) -> Column:
+    return F.encode(line, "UTF-32")
+
+
+def _places(wide: Column) -> Column:
+    """Where the shingles of a line start."""
+    return F.sequence(F.lit(1), F.greatest(F.length(wide) - (SHINGLE - 1), F.lit(1)), F.lit(4))
 
 
 def _shared(buckets: DataFrame, by: str) -> DataFrame:
@@ -97,12 +105,22 @@ def _shared(buckets: DataFrame, by: str) -> DataFrame:
     return buckets.withColumns(ends).where("low < high").drop("low", "high")
 
 
-def _sets(buckets: DataFrame, docs: DataFrame) -> DataFrame:
-    """The hashed shingles of each line in the buckets, and their number ``n``."""
-    wanted = buckets.select("line_key").distinct()
-    texts = _lines(docs).select("line_key", "line").join(wanted, "line_key", "left_semi").dropDuplicates(["line_key"])
-    hashes = F.array_distinct(F.transform(_shingles(F.col("line")), lambda s: F.xxhash64(s)))
-    return texts.select("line_key", hashes.alias("set")).withColumn("n", F.size("set"))
+def _texts(buckets: DataFrame, docs: DataFrame) -> DataFrame:
+    """The text of each line in the buckets."""
+    # Written first, so that Spark knows the size: a small table of keys is broadcast and no text is shuffled for it.
+    wanted = staged(buckets.select("line_key").distinct(), "line-keys")
+    return _lines(docs).select("line_key", "line").join(wanted, "line_key", "left_semi").dropDuplicates()
+
+
+def _sets(texts: DataFrame) -> DataFrame:
+    """The hashed shingles of each line, and their number ``n``.  They take far more room than the text."""
+    return texts.select("line_key", _set(F.col("line")).alias("set")).withColumn("n", F.size("set"))
+
+
+def _set(line: Column) -> Column:
+    hashes = lambda wide: F.transform(_places(wide), lambda at: F.xxhash64(F.substr(wide, at, F.lit(SHINGLE))))
+    # The line is converted once, as the only element of a list, and not anew for each shingle.
+    return F.array_distinct(F.transform(F.array(_wide(line)), hashes)[0])
 
 
 def _pairs(met: DataFrame, a: str, b: str) -> DataFrame:
@@ -122,7 +140,7 @@ def _between(buckets: DataFrame, found: DataFrame) -> DataFrame:
     return _shared(own.select("bucket", "line_key", F.coalesce("component", "line_key").alias("own")), "own")
 
 
-def _pairs_with_leaders(between: DataFrame, sets: DataFrame) -> DataFrame:
+def _pairs_with_leaders(between: DataFrame, texts: DataFrame) -> DataFrame:
     """Each line of a crowded bucket with the bucket's leader, if that is of another component.
 
     The leader is the line most like all others together: the one whose shingles are the most common for their number.
@@ -130,7 +148,8 @@ def _pairs_with_leaders(between: DataFrame, sets: DataFrame) -> DataFrame:
     """
     crowds = between.groupBy("bucket").count().where(F.col("count") >= CROWDED)
     crowded = between.join(crowds, "bucket", "left_semi")
-    each = sets.join(crowded.select("line_key").distinct(), "line_key", "left_semi").select("line_key", "n", F.explode("set").alias("shingle"))
+    sets = _sets(texts.join(crowded.select("line_key").distinct(), "line_key", "left_semi"))
+    each = sets.select("line_key", "n", F.explode("set").alias("shingle"))
     often = each.groupBy("shingle").agg(F.count("*").alias("often"))
     central = each.join(often, "shingle").groupBy("line_key").agg((F.sum("often") / F.sqrt(F.first("n"))).alias("central"))
     leaders = crowded.join(central, "line_key").groupBy("bucket").agg(F.max(F.struct("central", "line_key", "own")).alias("leader"))
@@ -138,37 +157,40 @@ def _pairs_with_leaders(between: DataFrame, sets: DataFrame) -> DataFrame:
     return _pairs(met.select("line_key", F.col("leader.line_key").alias("other")), "line_key", "other")
 
 
-def _parities(between: DataFrame, sets: DataFrame) -> DataFrame:
+def _parities(between: DataFrame, texts: DataFrame) -> DataFrame:
     """For each line ``n`` and 512 bits, each saying whether an odd number of its shingles falls on it.
 
     Two lines differ in at least as many shingles as in bits.
     """
-    each = sets.join(between.select("line_key").distinct(), "line_key", "left_semi").select("line_key", "n", F.explode("set").alias("h"))
+    sets = _sets(texts.join(between.select("line_key").distinct(), "line_key", "left_semi"))
+    each = sets.select("line_key", "n", F.explode("set").alias("h"))
     bit = "bit_xor(if((h & {0}) = {1}, shiftleft(1L, cast(shiftright(h, 3) & 63 as int)), 0L))"
     return each.groupBy("line_key").agg(F.first("n").alias("n"), *(F.expr(bit.format(WORDS - 1, w)).alias(f"w{w}") for w in range(WORDS)))
 
 
-def _pairs_between(between: DataFrame, sets: DataFrame) -> DataFrame:
+def _pairs_between(between: DataFrame, texts: DataFrame) -> DataFrame:
     """All pairs in a bucket that lie in different components and may be similar by their numbers and bits.
 
     A large bucket is dealt out in blocks: each line is in one block on the left side and in all on the right.
     """
     blocks = between.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    rows = between.join(staged(_parities(between, sets), "parities"), "line_key").join(blocks, "bucket")
+    rows = between.join(staged(_parities(between, texts), "parities"), "line_key").join(blocks, "bucket")
     columns = ["line_key", "own", "n", *(f"w{w}" for w in range(WORDS))]
     side = lambda block, s: rows.select("bucket", F.expr(block).alias("block"), *(F.col(c).alias(c + s) for c in columns))
     left, right = side("pmod(xxhash64(line_key), blocks)", "_a"), side("explode(sequence(0, blocks - 1))", "_b")
     differ = " + ".join(f"bit_count(w{w}_a ^ w{w}_b)" for w in range(WORDS))
     # Sets with n_a + n_b shingles and a similarity s differ in (1 - s) / (1 + s) of them.
-    similar = f"own_a < own_b and (1 + {SIMILARITY}) * ({differ}) <= (1 - {SIMILARITY}) * (n_a + n_b)"
-    met = left.join(right, ["bucket", "block"]).where(f"{similar} and least(n_a, n_b) >= {SIMILARITY} * greatest(n_a, n_b)")
+    similar = f"own_a < own_b and {100 + SIMILARITY} * ({differ}) <= {100 - SIMILARITY} * (n_a + n_b)"
+    met = left.join(right, ["bucket", "block"]).where(f"{similar} and 100 * least(n_a, n_b) >= {SIMILARITY} * greatest(n_a, n_b)")
     return _pairs(met, "line_key_a", "line_key_b")
 
 
-def _checked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _checked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose shingle sets are similar enough."""
     pairs = staged(pairs, "pairs")
-    side = lambda s: sets.select(F.col("line_key").alias(s), F.col("set").alias(f"set_{s}"), F.col("n").alias(f"n_{s}"))
+    side = lambda s: texts.select(F.col("line_key").alias(s), F.col("line").alias(f"line_{s}"))
     both = pairs.join(side("a"), "a").join(side("b"), "b")
-    common = both.select("a", "b", F.size(F.array_intersect("set_a", "set_b")).alias("common"), F.expr("n_a + n_b").alias("sizes"))
-    return common.where(F.col("common") >= SIMILARITY * (F.col("sizes") - F.col("common"))).select("a", "b")
+    # common / (n_a + n_b - common) in whole numbers.  As elements of a list, the sets are made once for each pair.
+    similar = lambda sets: (100 + SIMILARITY) * F.size(F.array_intersect(sets.a, sets.b)) >= SIMILARITY * (F.size(sets.a) + F.size(sets.b))
+    sets = F.array(F.struct(*(_set(F.col(f"line_{s}")).alias(s) for s in "ab")))
+    return both.where(F.exists(sets, similar)).select("a", "b")

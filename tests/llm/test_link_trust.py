@@ -73,9 +73,9 @@ def test_verdicts_follow_links(spark):
         (8, "http://bad.net/de/", None), (9, None, link.format("bad.net")), (9, None, None),
     ]
     pages = spark.createDataFrame(rows, PAGES).withColumns({"host": F.lit("h"), "rule": F.lit("r"), "seed": F.lit(1)})
-    got = {r["page_id"]: r["verdict"] for r in judged_pages(pages).collect()}
-    assert {i for i, v in got.items() if v == "block"} == {1, 2, 3, 6, 8}
-    assert judged_pages(pages).count() == len(rows)
+    got = judged_pages(pages).collect()
+    assert {r["page_id"] for r in got if r["verdict"] == "block"} == {1, 2, 3, 6, 8}
+    assert len(got) == len(rows)
 
 
 def test_no_pages(spark):
