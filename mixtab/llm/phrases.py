@@ -26,7 +26,7 @@ COVERED = 50
 #: Bits of the filter for frequent groups.  Its size is fixed; rare groups that it lets through are counted and then dropped.
 FILTER_BITS = 1 << 25
 #: Different groups that a task counts before it passes the counts on.
-GROUPS_AT_ONCE = 2_000_000
+GROUPS_AT_ONCE = 500_000
 
 _BREAK = 4
 _TABLE = byte_table(" \t.,;:!?\n\x0b\f\r", {_BREAK: ".,;:!?\n\x0b\f\r"})
