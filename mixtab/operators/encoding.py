@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, OneHotEncoderModel, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +48,8 @@ def encoder_from_vocabularies(
 
     A column whose block has no slots (one value, and none kept for unseen ones) is indexed but not one-hot encoded.
     """
-    blocks = [c for c in spec.encoded if block_width(vocab[c], spec)]
+    blocks = [c for c in spec.one_hot if block_width(vocab[c], spec)]
+    assembled = [c for c in spec.encoded if c in blocks]
     stages = [
         *indexer_models(vocab, spec.indexed, spec.invalid),
         label_indexer_model(labels, spec.label, LABEL_IDX),
@@ -58,7 +59,7 @@ def encoder_from_vocabularies(
             dropLast=True,
         ),
         VectorAssembler(
-            inputCols=[*spec.numeric, *[FeatureSpec.block_col(c) for c in blocks]],
+            inputCols=[*spec.numeric, *[FeatureSpec.block_col(c) for c in assembled]],
             outputCol=FEATURES,
             handleInvalid="error",
         ),
@@ -82,6 +83,19 @@ def encoder_vocabularies(encoder: PipelineModel) -> dict[str, list[str]]:
     return out
 
 
+def unseen_values(encoder: PipelineModel, spec: FeatureSpec) -> Column:
+    """A row's categories that the encoder doesn't know, null ones too, as a list of ``(column_name, value)``.
+
+    The vocabularies are part of the expression, so nothing is joined.
+    """
+    vocab = encoder_vocabularies(encoder)
+    found = []
+    for c in spec.indexed:
+        known = F.coalesce(F.col(f"`{c}`").isin(vocab[c]), F.lit(False))
+        found.append(F.when(~known, F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("value"))))
+    return F.array_compact(F.array(*found))
+
+
 def encoder_labels(encoder: PipelineModel) -> list[str]:
     """The two label values of a fitted encoder; index 0 is the commoner training label."""
     for stage in encoder.stages:
@@ -113,6 +127,39 @@ def block_offsets(encoder: PipelineModel, spec: FeatureSpec) -> dict[str, int]:
     return offsets
 
 
+def column_slots(encoder: PipelineModel, spec: FeatureSpec) -> dict[str, list[int]]:
+    """The slots of the assembled vector that each input column fills; a repeated numeric column fills several."""
+    slots: dict[str, list[int]] = {}
+    for i, c in enumerate(spec.numeric):
+        slots.setdefault(c, []).append(i)
+    vocab = encoder_vocabularies(encoder)
+    for c, start in block_offsets(encoder, spec).items():
+        slots.setdefault(c, []).extend(range(start, start + block_width(vocab[c], spec)))
+    return slots
+
+
+def encoding_steps(encoder: PipelineModel) -> list[tuple[str, str, int]]:
+    """What a fitted or reloaded encoder does, as ``(step, column, size)`` in column order.
+
+    Each category column has an ``index`` step with the number of its values and, if it gets a one-hot block, a
+    ``one_hot`` step with the block's slots (none for a column with one value, which the encoder leaves out).  The label
+    is indexed next, and ``assemble`` gives the length of the vector, whose column it names.
+    """
+    one_hot, columns, steps = {}, [], []
+    for stage in encoder.stages:
+        if isinstance(stage, OneHotEncoderModel):
+            one_hot = {c: n - stage.getDropLast() for c, n in zip(stage.getInputCols(), stage.categorySizes)}
+        elif isinstance(stage, VectorAssembler):
+            columns, assembled = stage.getInputCols(), stage.getOutputCol()
+    for column, values in encoder_vocabularies(encoder).items():
+        steps.append(("index", column, len(values)))
+        block = one_hot.get(FeatureSpec.index_col(column), 0 if len(values) == 1 else None)
+        if block is not None:
+            steps.append(("one_hot", column, block))
+    sizes = {FeatureSpec.block_col(c): size for step, c, size in steps if step == "one_hot"}
+    return [*steps, ("assemble", assembled, sum(sizes.get(c, 1) for c in columns))]
+
+
 def nonzero_slots(encoded: DataFrame, encoder: PipelineModel, spec: FeatureSpec, keep: Sequence[str]) -> DataFrame:
     """``(*keep, slot, value)`` for every non-zero slot of the assembled vector, one row per slot.
 
@@ -153,6 +200,9 @@ __all__ = [
     "encoder_labels",
     "feature_layout",
     "block_offsets",
+    "column_slots",
+    "encoding_steps",
+    "unseen_values",
     "nonzero_slots",
     "one_hot_slots",
     "order_vocabulary",

@@ -70,6 +70,21 @@ def _fit_capped(
     return models
 
 
+def fit_side_by_side(data: DataFrame, run, tasks: Sequence, parallelism: int | None = None) -> list:
+    """``run`` each of the tasks, which all fit on ``data``, and return the results in order.
+
+    ``parallelism`` (concurrent fits) defaults to the number of cores the data leaves idle: a table spread
+    over at least as many partitions as the cluster has cores keeps every core busy in each fit, so its fits
+    run one after another (and only one fit's cache exists at a time); a table in few partitions would
+    leave cores idle, so that many fits run side by side.
+    """
+    spark = data.sparkSession
+    if parallelism is None:
+        parallelism = spark.sparkContext.defaultParallelism // max(1, data.rdd.getNumPartitions())
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
+        return list(pool.map(inheritable_thread_target(spark)(run), tasks))
+
+
 def cross_validate(
     spark: SparkSession,
     encoded: DataFrame,
@@ -78,17 +93,8 @@ def cross_validate(
     parallelism: int | None = None,
     tol: float = DEFAULT_TOL,
 ) -> CrossValidation:
-    """Score every candidate on every fold of ``encoded`` (columns ``features``, ``label_idx``, ``fold``).
-
-    ``parallelism`` (concurrent fits) defaults to the number of cores the data leaves idle: a table spread
-    over at least as many partitions as the cluster has cores keeps every core busy in each fit, so its fits
-    run one after another (and only one fit's cache exists at a time); a table in few partitions would
-    leave cores idle, so that many fits run side by side.
-    """
+    """Score every candidate on every fold of ``encoded`` (columns ``features``, ``label_idx``, ``fold``)."""
     data = encoded.select(FEATURES, LABEL_IDX, "fold").persist(StorageLevel.MEMORY_AND_DISK)
-    if parallelism is None:
-        cores = spark.sparkContext.defaultParallelism
-        parallelism = max(1, cores // max(1, data.rdd.getNumPartitions()))
     try:
         regs = list(dict.fromkeys(c.reg_param for c in grid))
         caps_by_reg = {r: [c.max_iter for c in grid if c.reg_param == r] for r in regs}
@@ -98,8 +104,7 @@ def cross_validate(
             r, f = task
             return task, _fit_capped(data, f, r, caps_by_reg[r], tol)
 
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tasks)))) as pool:
-            fitted = dict(pool.map(inheritable_thread_target(spark)(run), tasks))
+        fitted = dict(fit_side_by_side(data, run, tasks, parallelism))
 
         # One scored frame per distinct model, tagged with a model key; one AUC job over all of them.
         keys: dict[int, int] = {}

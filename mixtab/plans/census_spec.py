@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from mixtab.spec import FeatureSpec
 
 # Categorical columns of a census record, in export order; all are indexed.
@@ -35,6 +37,9 @@ COMPLETE = FeatureSpec(
     invalid="skip",
 )
 
+# The parity layout with a one-hot block also for sex, which other models can assemble from the same encoder.
+PARITY_ALL_BLOCKS = replace(PARITY, one_hot=CENSUS_CATEGORICAL)
+
 # Every categorical column as a one-hot block (for reporting one-hot slots of all eight columns).
 ALL_BLOCKS = COMPLETE
 

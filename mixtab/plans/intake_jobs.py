@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixtab.operators import evaluation as ev
-from mixtab.operators.encoding import LABEL_IDX
+from mixtab.operators.encoding import LABEL_IDX, unseen_values
 from mixtab.operators.scoring import score_with_labels
 from mixtab.plans.census import census_tables
-from mixtab.plans.census_spec import CENSUS_CATEGORICAL
+from mixtab.plans.census_spec import CENSUS_CATEGORICAL, PARITY
 from mixtab.plans.persistence import save_census_pair
 from mixtab.session import fresh_path
 from mixtab.operators.vocabulary import stack_values, value_counts
@@ -30,6 +32,11 @@ def _ingested(spark: SparkSession, data_dir: str) -> str:
     return ingest(spark, read_intake(spark, data_dir), fresh_path(spark, "intake"))
 
 
+def landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid records of the landing table, written once and read back."""
+    return read_records(spark, _ingested(spark, data_dir))
+
+
 def ingest_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid census records parsed from each landed file's earliest delivery, read back from the table."""
     return read_records(spark, _ingested(spark, data_dir))
@@ -51,15 +58,55 @@ def score_records(encoder_path: str, model_path: str, records: DataFrame, out_pa
 def batch_score_saved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newly landed records scored by the saved unpenalised census encoder and model."""
     pair = save_census_pair(spark, data_dir)
-    records = read_records(spark, _ingested(spark, data_dir))
+    records = landed_records(spark, data_dir)
     out = score_records(pair.encoder_path, pair.model_path, records, fresh_path(spark, "intake-predictions"))
     return spark.read.parquet(out)
 
 
+@dataclass
+class Release:
+    """Tables that a strict release wrote: each file's outcome, predictions of released files, and what stopped others."""
+
+    files: str
+    predictions: str
+    stopped_by: str
+
+
+def release_files(encoder_path: str, model_path: str, records: DataFrame, out_path: str) -> Release:
+    """Score landed files with saved artifacts, all records of a file or none.
+
+    A record with a null category, or one that the saved encoder doesn't know, stops its file.  ``stopped_by`` lists
+    those values with their number of records.  No prediction of a stopped file is written.
+    """
+    spark = records.sparkSession
+    encoder, model = artifacts.load_encoder(encoder_path), artifacts.load_model(model_path)
+    out = Release(*(f"{out_path}/{name}" for name in ("files", "predictions", "stopped-by")))
+    marked = records.select("file_name", unseen_values(encoder, PARITY).alias("unseen"))
+    files = marked.groupBy("file_name").agg(F.count("*").alias("n_records"), F.count_if(F.size("unseen") > 0).alias("n_unseen"))
+    files.withColumn("released", F.col("n_unseen") == 0).write.parquet(out.files)
+    stops = marked.select("file_name", F.inline("unseen")).groupBy("file_name", "column_name", "value")
+    stops.agg(F.count("*").alias("n_records")).write.parquet(out.stopped_by)
+    # Files are written before they are joined, so Spark knows whether their names are few enough to broadcast.
+    released = spark.read.parquet(out.files).where("released").select("file_name")
+    complete = records.join(released, "file_name", "left_semi")
+    score_with_labels(encoder, model, complete).select(*PREDICTION_COLUMNS).write.parquet(out.predictions)
+    return out
+
+
+def release_scored_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed file with its records, those that stop it, and how many records of a released one are predicted 1."""
+    pair = save_census_pair(spark, data_dir)
+    out = release_files(pair.encoder_path, pair.model_path, landed_records(spark, data_dir), fresh_path(spark, "released-files"))
+    predicted = spark.read.parquet(out.predictions).groupBy("file_name").agg(F.count_if(F.col("predict") == 1).alias("n_predicted_1"))
+    return spark.read.parquet(out.files).join(predicted, "file_name", "left").select(
+        "file_name", "n_records", "n_unseen", "released", "n_predicted_1"
+    )
+
+
 def intake_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error rate of the saved model on landed records whose label is one of the two training labels."""
     pair = save_census_pair(spark, data_dir)
-    records = read_records(spark, _ingested(spark, data_dir))
+    records = landed_records(spark, data_dir)
     encoder = artifacts.load_encoder(pair.encoder_path)
     model = artifacts.load_model(pair.model_path)
     scored = score_with_labels(encoder, model, records).where(F.col(LABEL_IDX) < 2)
@@ -69,7 +116,7 @@ def intake_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def intake_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category values of landed records that no training row holds, with record and file counts."""
     train, _ = census_tables(spark, data_dir)
-    records = read_records(spark, _ingested(spark, data_dir))
+    records = landed_records(spark, data_dir)
     return unseen_with_files(train, records)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 
 @dataclass(frozen=True)
@@ -13,6 +13,7 @@ class FeatureSpec:
     encoded: categorical columns assembled as one-hot blocks, in order.
     indexed: every categorical column that is indexed (a superset of ``encoded``); rows holding a value
         outside the training vocabulary of any indexed column are skipped under the ``skip`` policy.
+    one_hot: columns that get a one-hot block, assembled or not (a superset of ``encoded``, which it defaults to).
     label: the two-valued target column.
     invalid: what indexing does with values it has not seen: ``skip`` drops the row, ``keep`` maps them to
         an extra index K (an all-zero one-hot block), ``error`` fails the job.
@@ -23,18 +24,21 @@ class FeatureSpec:
     indexed: tuple[str, ...] = field(default=())
     label: str = "label"
     invalid: str = "skip"
+    one_hot: tuple[str, ...] = field(default=())
 
     def __post_init__(self) -> None:
         if not self.indexed:
             object.__setattr__(self, "indexed", tuple(dict.fromkeys(self.encoded)))
-        missing = [c for c in self.encoded if c not in self.indexed]
+        if not self.one_hot:
+            object.__setattr__(self, "one_hot", tuple(dict.fromkeys(self.encoded)))
+        missing = [c for c in self.encoded if c not in self.one_hot] + [c for c in self.one_hot if c not in self.indexed]
         if missing:
-            raise ValueError(f"encoded columns must also be indexed: {missing}")
+            raise ValueError(f"encoded columns must also be indexed and one-hot encoded: {missing}")
         if self.invalid not in ("skip", "keep", "error"):
             raise ValueError(f"invalid policy must be skip, keep or error, not {self.invalid!r}")
 
     def with_invalid(self, invalid: str) -> "FeatureSpec":
-        return FeatureSpec(self.numeric, self.encoded, self.indexed, self.label, invalid)
+        return replace(self, invalid=invalid)
 
     @staticmethod
     def index_col(name: str) -> str:
