@@ -20,12 +20,17 @@ from mixtab.operators.encoding import FEATURES, LABEL_IDX
 # Convergence tolerance of the fits: tight enough that reported weights and AUCs are the optimum's to the
 # precision they are reported at, where Spark's default of 1e-6 stops a little short.
 DEFAULT_TOL = 1e-10
+# Without a penalty the last digits of the objective take hundreds of iterations more and change no prediction.
+UNPENALISED_TOL = 1e-9
 # For fits that only the tolerance may end: without a penalty, rare categories that separate the classes take
 # many hundred iterations until the predictions are those of the optimum.
 UNTIL_CONVERGED = 2**31 - 1
 
 
-def logistic_estimator(reg_param: float, max_iter: int = 100, tol: float = DEFAULT_TOL) -> LogisticRegression:
+def logistic_estimator(reg_param: float, max_iter: int = 100, tol: float | None = None) -> LogisticRegression:
+    """The estimator; ``tol`` defaults to a value that suits the penalty."""
+    if tol is None:
+        tol = DEFAULT_TOL if reg_param else UNPENALISED_TOL
     return LogisticRegression(
         featuresCol=FEATURES,
         labelCol=LABEL_IDX,
@@ -52,7 +57,7 @@ def labelled(encoded: DataFrame) -> DataFrame:
 
 
 def fit_logistic(
-    encoded: DataFrame, reg_param: float, max_iter: int = 100, tol: float = DEFAULT_TOL
+    encoded: DataFrame, reg_param: float, max_iter: int = 100, tol: float | None = None
 ) -> LogisticRegressionModel:
     """Fit on the labelled rows of an encoded table (features and label_idx columns).
 

@@ -166,14 +166,14 @@ def logistic_fit_default(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Diagnostics of the L2 and unpenalised fits: objective per iteration, iterations taken, convergence."""
+    """Diagnostics of the L2 fit and of the unpenalised fit that gets saved: objective per iteration, convergence."""
     train, _ = census_tables(spark, data_dir)
     encoder = fit_encoder(train, PARITY)
     encoded = encoder.transform(train)
     rows = []
-    for reg in (L2, 0.0):
-        model = fit_logistic(encoded, reg, 100)
-        rows += [(reg, 100, *r) for r in training_summary_rows(model, 100)]
+    for reg, max_iter in ((L2, 100), (0.0, UNTIL_CONVERGED)):
+        model = fit_logistic(encoded, reg, max_iter)
+        rows += [(reg, max_iter, *r) for r in training_summary_rows(model, max_iter)]
     schema = "reg_param double, max_iter int, iteration int, objective double, total_iterations int, converged boolean"
     return spark.createDataFrame(rows, schema)
 

@@ -18,10 +18,12 @@ _EXPECTED = [(i + 1, name, "int" if numeric else "string") for i, (name, numeric
 
 
 def file_type_drift(lines: DataFrame) -> DataFrame:
-    """``(file_name, office_code, position, column_name, inferred_type, expected_type, drifted)``.
+    """``(file_name, office_code, position, column_name, inferred_type, expected_type, drifted, n_lines_left_out)``.
 
     ``column_name`` is the file's own header name; a column drifts when its inferred type differs from the
-    census type at that position, or when the file has a column the census schema lacks.
+    census type at that position.  A line with a field too many or too few says nothing about the types of the
+    columns and is left out.  If that leaves no line of a file, the file has drifted as a whole: one row without a
+    position says so.
     """
     first = earliest_deliveries(lines)
     header = (
@@ -29,19 +31,21 @@ def file_type_drift(lines: DataFrame) -> DataFrame:
         .select("file_name", F.posexplode(F.transform(fields(drop_trailing_cr(F.col("line"))), field_value)))
         .select("file_name", (F.col("pos") + 1).cast("int").alias("position"), F.col("col").alias("column_name"))
     )
+    complete = F.size(fields(F.col("_text"))) == len(CENSUS_FIELDS)
+    files = data_lines(first).groupBy("file_name").agg(
+        F.max("office_code").alias("office_code"), F.count_if(~complete).alias("n_lines_left_out")
+    )
     values = (
         data_lines(first)
-        # A line with a field too many or too few says nothing about the types of the columns.
-        .where(F.size(fields(F.col("_text"))) == len(CENSUS_FIELDS))
+        .where(complete)
         .select(
             "file_name",
-            "office_code",
             F.posexplode(fields(F.col("_text"))).alias("pos", "raw"),
         )
         .withColumn("position", (F.col("pos") + 1).cast("int"))
         .withColumn("value", field_value(F.col("raw")))
     )
-    per_column = values.groupBy("file_name", "office_code", "position").agg(
+    per_column = values.groupBy("file_name", "position").agg(
         F.count("value").alias("n_values"),
         F.min(F.when(F.col("value").isNull(), 1).otherwise(is_int(F.col("value")).cast("int"))).alias("all_int"),
         F.min(F.when(F.col("value").isNull(), 1).otherwise(is_bigint(F.col("value")).cast("int"))).alias("all_bigint"),
@@ -59,6 +63,7 @@ def file_type_drift(lines: DataFrame) -> DataFrame:
         .join(header, ["file_name", "position"], "left")
         .join(expected, "position", "left")
     )
+    out = files.join(out, "file_name", "left")
     return out.select(
         "file_name",
         "office_code",
@@ -67,4 +72,5 @@ def file_type_drift(lines: DataFrame) -> DataFrame:
         "inferred_type",
         "expected_type",
         (F.col("expected_type").isNull() | (F.col("inferred_type") != F.col("expected_type"))).alias("drifted"),
+        "n_lines_left_out",
     )

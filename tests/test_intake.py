@@ -83,7 +83,12 @@ def test_type_drift_flags_files_whose_numbers_are_text(spark):
              ("b.csv", "B", dt.date(2026, 1, 30), t, 3, wordy)]
     # A line with a field too many is no drift.
     rows += [("a.csv", "A", dt.date(2026, 1, 30), t, 3, good + ",extra")]
-    out = file_type_drift(_lines(spark, rows)).collect()
+    # In a made-up third file every line gained a column, and nothing is left to infer types from.
+    rows += [("c.csv", None, None, t, 1, HEADER + ",more")] + [("c.csv", None, None, t, n, good + ",1") for n in (2, 3)]
+    whole = [r for r in file_type_drift(_lines(spark, rows)).collect() if r["file_name"] == "c.csv"]
+    assert [(r["position"], r["drifted"], r["n_lines_left_out"]) for r in whole] == [(None, True, 2)]
+    out = [r for r in file_type_drift(_lines(spark, rows)).collect() if r["file_name"] != "c.csv"]
+    assert {(r["file_name"], r["n_lines_left_out"]) for r in out} == {("a.csv", 1), ("b.csv", 0)}
     by = {(r["file_name"], r["position"]): r for r in out}
     assert by[("a.csv", 1)]["inferred_type"] == "int" and not by[("a.csv", 1)]["drifted"]
     assert by[("b.csv", 1)]["inferred_type"] == "string" and by[("b.csv", 1)]["drifted"]
