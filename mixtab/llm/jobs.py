@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,8 +27,7 @@ from mixtab.sources.tables import read_table
 #: Labels of these documents are kept for measuring the quality model and never learned from.
 HELD_OUT = "crc32(cast(doc_id as string)) % 3 = 1"
 
-
-#: Setting that holds the secret key of the pseudonyms; without it they link values only among runs without it.
+#: Setting that holds the secret key of the pseudonyms.  Without it a random one is set, which links values in this session only.
 PSEUDONYM_KEY = "spark.mixtab.pseudonymKey"
 
 
@@ -37,7 +38,9 @@ def statistical_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_with_pseudonyms(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with personal data replaced by pseudonyms of the same format."""
-    return pseudonyms.pseudonymised(read_table(spark, data_dir, "documents"), spark.conf.get(PSEUDONYM_KEY, "unset"))
+    if not spark.conf.get(PSEUDONYM_KEY, None):
+        spark.conf.set(PSEUDONYM_KEY, token_hex())
+    return pseudonyms.pseudonymised(read_table(spark, data_dir, "documents"), spark.conf.get(PSEUDONYM_KEY))
 
 
 def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,15 +74,22 @@ def spans(text: str, novelty: Novelty) -> list[tuple[int, int, int]]:
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    reached = 0
+    reached, covered = 0, None
     for word in SENSITIVE.finditer(text):
+        if covered is None:
+            covered = bytearray(len(text))
+            for start, _, end in found:
+                covered[start:end] = b"x" * (end - start)
         # A candidate begins within NEAR characters after the word and is taken whole.
         at = max(reached, word.end())
-        while (m := CANDIDATE.search(text, at)) and m.start() <= word.end() + NEAR:
+        while at <= word.end() + NEAR:
+            m = CANDIDATE.match(text, at)
+            if m is None:
+                at += 1
+                continue
             at = reached = m.end()
-            covered = any(a < m.end() and m.start() < b for a, _, b in found)
             least = NOVELTY if DIGIT.search(m[0]) else NOVELTY_OF_LETTERS
-            if not covered and novelty(text, m.start(), m.end()) >= least:
+            if covered.find(b"x", m.start(), m.end()) < 0 and novelty(text, m.start(), m.end()) >= least:
                 found.append((m.start(), 3, m.end()))
     return sorted(found)
 

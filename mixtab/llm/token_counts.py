@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,10 @@ from mixtab.llm.words import sliced
 #: How the byte-level vocabulary splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space so long that the pattern above, which tries every length of it, would run out of stack.  Python alone
+#: takes four control characters for white space.
+LONG_BLANK = re.compile(r"[^\S\x1c-\x1f]{1000,}")
+
 
 def byte_ranks(folder: str | None = None) -> str:
     """The byte-level vocabulary from ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -34,12 +39,14 @@ def section_tokens(docs: DataFrame, ranks: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
-        encoding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+        encode, encode_whole = (
+            tiktoken.Encoding("bytes", pat_str=split, mergeable_ranks=table, special_tokens={}).encode_ordinary for split in (SPLIT, r"(?s).+")
+        )
         length = np.zeros(max(table.values()) + 1, np.int64)
         length[list(table.values())] = [len(token) for token in table]
         for batch in batches:
             for part in sliced(batch, "text"):
-                found = [_sections(text or "", encoding, length) for text in part.column("text").to_pylist()]
+                found = [_sections(text or "", _encoded(text or "", encode, encode_whole), length) for text in part.column("text").to_pylist()]
                 n = [len(size) for size, _ in found]
                 row = np.repeat(np.arange(len(part)), n)
                 section = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
@@ -50,12 +57,22 @@ def section_tokens(docs: DataFrame, ranks: str) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, section long, n_bytes long, n_tokens long")
 
 
-def _sections(text: str, encoding: tiktoken.Encoding, length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _encoded(text: str, encode: Callable[[str], list[int]], encode_whole: Callable[[str], list[int]]) -> list[int]:
+    """The tokens of a text.  Long white space is a piece of its own, but for the last character if text follows it."""
+    ids, done = [], 0
+    for blank in LONG_BLANK.finditer(text):
+        end = blank.end() - (blank.end() < len(text))
+        ids += encode(text[done : blank.start()]) + encode_whole(text[blank.start() : end])
+        done = end
+    return ids + encode(text[done:])
+
+
+def _sections(text: str, ids: list[int], length: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Bytes and tokens of each section of one text."""
     data = np.frombuffer(text.encode(), np.uint8)
     breaks = np.flatnonzero(data == 10) + 1
     edges = np.unique(np.concatenate([[0], breaks, [len(data)]])) if len(data) else np.zeros(2, np.int64)
-    ids = np.array(encoding.encode_ordinary(text), np.int64)
+    ids = np.array(ids, np.int64)
     ends = np.cumsum(length[ids])
     starts = ends - length[ids]
     first = np.searchsorted(edges, starts, side="right") - 1

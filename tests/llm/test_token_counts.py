@@ -3,6 +3,8 @@ from collections import defaultdict
 
 import tiktoken
 
+from pyspark.sql import functions as F
+
 from mixtab.llm.token_counts import SPLIT, byte_ranks, section_tokens
 from tests.conftest import data_dir
 
@@ -42,3 +44,12 @@ def test_odd_texts(spark):
     texts = [None, "", "\n", "a\n\n\n\nb", "  \n   \n  x", "é\r\nü\n", "\n\n\n", "日本\n語 🎉\n", "x" * 3000 + "\n"]
     compare(spark, list(enumerate(texts)))
     assert section_tokens(spark.createDataFrame([], "doc_id long, text string"), byte_ranks()).count() == 0
+
+
+def test_long_white_space(spark):
+    """Long runs are tokenised as the pattern would split them, and a million characters don't end the job."""
+    blanks = [" " * 3000, "\t " * 600 + "\n" * 1200, " " * 1001, "\x1c" * 1500 + " " * 1000]
+    compare(spark, list(enumerate([t for b in blanks for t in (b, b + "x", "x" + b + "é", f"a{b}b{b}", b + "\x1cx")])))
+    rows = [(i, s * 1_000_000 + end) for i, (s, end) in enumerate([(" ", ""), (" ", "x"), ("\n", "x")])]
+    found = section_tokens(spark.createDataFrame(rows, "doc_id long, text string"), byte_ranks())
+    assert {r.doc_id: r.n for r in found.groupBy("doc_id").agg(F.sum("n_bytes").alias("n")).collect()} == {0: 1_000_000, 1: 1_000_001, 2: 1_000_001}
