@@ -47,13 +47,15 @@ def near_lines(docs: DataFrame) -> DataFrame:
     buckets = staged(_shared(signed.select("line_key", F.explode(F.array(*bands)).alias("bucket")), "line_key"), "buckets")
     texts = staged(_texts(buckets, docs), "line-texts")
 
-    links = staged(_checked(_pairs_in_turn(buckets), texts), "links")
+    found = staged(connected(_checked(_pairs_in_turn(buckets), texts)), "components")
     for pairs_of in (_pairs_with_leaders, _pairs_between):
-        between = staged(_between(buckets, connected(links)), "between")
+        between = staged(_between(buckets, found), "between")
         if between.isEmpty():
             break
-        links = links.unionByName(staged(_checked(pairs_of(between, texts), texts), "links"))
-    return connected(links).withColumnRenamed("node", "line_key")
+        # Each component stands for its links: few steps are left to join it with others.
+        known = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+        found = staged(connected(known.unionByName(_checked(pairs_of(between, texts), texts))), "components")
+    return found.withColumnRenamed("node", "line_key")
 
 
 def without_near_lines(docs: DataFrame) -> DataFrame:
