@@ -25,8 +25,8 @@ LONGEST, LEAST, MOST = 3, 10, 2000
 COVERED = 50
 #: Bits of the filter for frequent groups.  Its size is fixed; rare groups that it lets through are counted and then dropped.
 FILTER_BITS = 1 << 25
-#: Different groups that a task counts before it passes the counts on.
-GROUPS_AT_ONCE = 500_000
+#: Different groups that a task counts before it passes the counts on, and lists of occurrences that it joins at a time.
+GROUPS_AT_ONCE, LISTS_AT_ONCE = 500_000, 500
 
 _BREAK = 4
 _TABLE = byte_table(" \t.,;:!?\n\x0b\f\r", {_BREAK: ".,;:!?\n\x0b\f\r"})
@@ -171,12 +171,19 @@ def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     return _summed(parts())
 
 
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.ListArray]:
+    """Batches of lists in parts small enough to work on."""
+    for batch in batches:
+        for at in range(0, len(batch), LISTS_AT_ONCE):
+            yield batch.column(0).slice(at, LISTS_AT_ONCE)
+
+
 def _counted_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Joins occurrences at adjacent places and counts the groups that they make."""
 
     def parts():
-        for batch in batches:
-            places = batch.column(0).flatten().to_numpy()
+        for lists in _cut(batches):
+            places = lists.flatten().to_numpy()
             both = np.flatnonzero((places[:-1] != 0) & (places[1:] != 0))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(places[both]), pa.array(places[both + 1]), pa.array(np.ones(len(both), np.int64))], ["left", "right", "n"]
@@ -224,8 +231,7 @@ def _placed_words(frequent: np.ndarray):
 
 def _placed_groups(frequent: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column(0)
+        for lists in _cut(batches):
             places = lists.flatten().to_numpy().view(np.uint64)
             groups = np.zeros(len(places), np.uint64)
             both = np.flatnonzero((places[:-1] != 0) & (places[1:] != 0))
