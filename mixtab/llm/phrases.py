@@ -25,8 +25,10 @@ LONGEST, LEAST, MOST = 3, 10, 2000
 COVERED = 50
 #: Bits of the filter for frequent groups.  Its size is fixed; rare groups that it lets through are counted and then dropped.
 FILTER_BITS = 1 << 25
+#: Bytes of text that are cut into words at a time.
+TEXT_AT_ONCE = 1_000_000
 #: Different groups that a task counts before it passes the counts on, and lists of occurrences that it joins at a time.
-GROUPS_AT_ONCE, LISTS_AT_ONCE = 500_000, 500
+GROUPS_AT_ONCE, LISTS_AT_ONCE = 200_000, 200
 
 _BREAK = 4
 _TABLE = byte_table(" \t.,;:!?\n\x0b\f\r", {_BREAK: ".,;:!?\n\x0b\f\r"})
@@ -162,7 +164,7 @@ def _sum(held: list[pa.RecordBatch]) -> pa.Table:
 def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def parts():
         for batch in batches:
-            for part in sliced(batch, "text"):
+            for part in sliced(batch, "text", TEXT_AT_ONCE):
                 spans, ids = _spans(part)
                 found, at, n = np.unique(ids, return_index=True, return_counts=True)
                 langs = part.column("lang").take(pa.array(spans.word_rows[at]))
@@ -214,7 +216,7 @@ def _lists(places: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
 def _placed_words(frequent: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in sliced(batch, "text"):
+            for part in sliced(batch, "text", TEXT_AT_ONCE):
                 spans, ids = _spans(part)
                 # The place of a word is its number, with one more for each piece and text before it.
                 piece = np.searchsorted(np.flatnonzero(spans.marks & _BREAK), spans.starts)
