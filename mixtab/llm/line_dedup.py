@@ -21,8 +21,9 @@ SHINGLE = 12 * 4
 CROWDED = 10
 #: Lines of a bucket that one key of the join holds when all its pairs are made.
 BLOCK = 500
-#: Numbers of 64 bits that sum up a line's shingles, to rule out pairs before their sets are read.
-WORDS = 8
+#: Numbers of 64 bits that sum up a line's shingles, to rule out pairs before their sets are read.  With fewer, long lines
+#: that are merely related pass too.
+WORDS = 32
 #: A line has at least one other character than these; others are layout and stay.
 BLANKS = " \t\n\x0b\f\r"
 
@@ -160,13 +161,13 @@ def _pairs_with_leaders(between: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _parities(between: DataFrame, texts: DataFrame) -> DataFrame:
-    """For each line ``n`` and 512 bits, each saying whether an odd number of its shingles falls on it.
+    """For each line ``n`` and 2048 bits, each saying whether an odd number of its shingles falls on it.
 
     Two lines differ in at least as many shingles as in bits.
     """
     sets = _sets(texts.join(between.select("line_key").distinct(), "line_key", "left_semi"))
     each = sets.select("line_key", "n", F.explode("set").alias("h"))
-    bit = "bit_xor(if((h & {0}) = {1}, shiftleft(1L, cast(shiftright(h, 3) & 63 as int)), 0L))"
+    bit = "bit_xor(if((h & {0}) = {1}, shiftleft(1L, cast(shiftright(h, 8) & 63 as int)), 0L))"
     return each.groupBy("line_key").agg(F.first("n").alias("n"), *(F.expr(bit.format(WORDS - 1, w)).alias(f"w{w}") for w in range(WORDS)))
 
 
@@ -182,8 +183,8 @@ def _pairs_between(between: DataFrame, texts: DataFrame) -> DataFrame:
     left, right = side("pmod(xxhash64(line_key), blocks)", "_a"), side("explode(sequence(0, blocks - 1))", "_b")
     differ = " + ".join(f"bit_count(w{w}_a ^ w{w}_b)" for w in range(WORDS))
     # Sets with n_a + n_b shingles and a similarity s differ in (1 - s) / (1 + s) of them.
-    similar = f"own_a < own_b and {100 + SIMILARITY} * ({differ}) <= {100 - SIMILARITY} * (n_a + n_b)"
-    met = left.join(right, ["bucket", "block"]).where(f"{similar} and 100 * least(n_a, n_b) >= {SIMILARITY} * greatest(n_a, n_b)")
+    similar = f"own_a < own_b and 100 * least(n_a, n_b) >= {SIMILARITY} * greatest(n_a, n_b)"
+    met = left.join(right, ["bucket", "block"]).where(f"{similar} and {100 + SIMILARITY} * ({differ}) <= {100 - SIMILARITY} * (n_a + n_b)")
     return _pairs(met, "line_key_a", "line_key_b")
 
 
