@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mixtab.operators import evaluation as ev
-from mixtab.operators.encoding import LABEL_IDX, unseen_values
+from mixtab.operators.encoding import LABEL_IDX, encoder_vocabularies, unseen_values
 from mixtab.operators.scoring import score_with_labels
+from mixtab.operators.spelling import repair_spellings, spelling_repairs
 from mixtab.plans.census import census_tables
 from mixtab.plans.census_spec import CENSUS_CATEGORICAL, PARITY
 from mixtab.plans.persistence import save_census_pair
@@ -103,6 +104,29 @@ def release_scored_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_repaired(encoder_path: str, model_path: str, records: DataFrame, out_path: str) -> DataFrame:
+    """Score records with saved artifacts after repairing the spelling of categories that the encoder doesn't know.
+
+    Repaired records are written to ``out_path``.  ``predict`` is null where a category is still null or unknown.
+    """
+    encoder, model = artifacts.load_encoder(encoder_path), artifacts.load_model(model_path)
+    vocabularies = encoder_vocabularies(encoder)
+    unknown = records.select(F.inline(unseen_values(encoder, PARITY)))
+    repairs = spelling_repairs(unknown, {c: vocabularies[c] for c in PARITY.indexed})
+    repair_spellings(records, repairs, PARITY.indexed).write.parquet(out_path)
+    repaired = records.sparkSession.read.parquet(out_path)
+    complete = F.size(unseen_values(encoder, PARITY)) == 0
+    scored = score_with_labels(encoder, model, repaired.where(complete)).select(*repaired.columns, "predict")
+    return scored.unionByName(repaired.where(~complete).withColumn("predict", F.lit(None).cast("int")))
+
+
+def score_repaired_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed records with repaired category spellings, and the saved model's prediction for each complete one."""
+    pair = save_census_pair(spark, data_dir)
+    out = score_repaired(pair.encoder_path, pair.model_path, landed_records(spark, data_dir), fresh_path(spark, "repaired-intake"))
+    return out.select("file_name", "line_no", *CENSUS_CATEGORICAL, "n_repaired", "predict")
+
+
 def intake_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error rate of the saved model on landed records whose label is one of the two training labels."""
     pair = save_census_pair(spark, data_dir)
