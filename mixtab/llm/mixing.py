@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mixtab.llm.staging import staged
+
 #: No source is repeated more often than this.
 MOST_REPEATS = 3
 #: Documents of one source and size class that draw their extra copies together (about).
@@ -53,18 +55,27 @@ def mixed_copies(docs: DataFrame) -> DataFrame:
     A column of ``docs`` that has the name of a new one gives way to it.
     """
     new = ["size", "source_size", "target", "copies"]
-    return _counted(docs).select(*(f"doc.{c}" for c in docs.columns if c not in new), *new)
+    return _counted(docs).select(*(own for own, c in zip(_own(docs), docs.columns) if c not in new), *new)
 
 
 def mixed(docs: DataFrame) -> DataFrame:
     """The mix itself: every document as often as it is taken, with its columns unchanged."""
-    return _counted(docs).select("doc", F.explode(F.expr("array_repeat(0, copies)"))).select("doc.*")
+    return _counted(docs).select("*", F.explode(F.expr("array_repeat(0, copies)"))).select(*_own(docs))
+
+
+def _own(docs: DataFrame) -> list[Column]:
+    """The documents' own columns, as ``_counted`` names them, under their own names."""
+    return [F.col(f"doc_{i}").alias(c) for i, c in enumerate(docs.columns)]
 
 
 def _counted(docs: DataFrame) -> DataFrame:
-    """``mixed_copies`` with the document's own columns kept apart, as ``doc``."""
+    """``mixed_copies`` with the document's own columns kept apart, as ``doc_0``, ``doc_1`` and so on.
+
+    They aren't one struct, so that columns which the caller doesn't read, such as the text, are not shuffled.
+    """
     sized = docs.select(
-        F.struct("*").alias("doc"), "source", word_count(F.col("text")).alias("size"),
+        *(F.col(f"`{c}`").alias(f"doc_{i}") for i, c in enumerate(docs.columns)),
+        "source", word_count(F.col("text")).alias("size"),
         F.xxhash64("doc_id").alias("by_id"), F.xxhash64("text").alias("by_text"),
     )
     targets = source_targets(sized.select("source", "size"))
@@ -72,6 +83,8 @@ def _counted(docs: DataFrame) -> DataFrame:
     plan = classes.alias("c").join(targets.alias("t"), F.expr("c.source <=> t.source")).select(
         F.col("c.source").alias("of_source"), F.col("size_class").alias("of_class"), "in_class", "source_size", "target", "rate"
     )
+    # Written first, so that Spark knows its size and broadcasts it instead of sending each source to one task.
+    plan = staged(plan, "mix-plan")
     keyed = sized.join(plan, F.expr("source <=> of_source") & (_size_class() == F.col("of_class")))
     keyed = keyed.withColumn("drawn", F.pmod("by_id", F.ceil(F.col("in_class") / DRAWN_TOGETHER)))
     turn = F.expr("row_number() over (partition by of_source, of_class, drawn order by size, by_id, by_text)")

@@ -67,3 +67,14 @@ def test_empty_table_and_clashing_names(spark):
     assert mixed_copies(named).first().copies == 1
     blank = spark.createDataFrame([(1, None, "a"), (2, " ", None)], empty.schema)
     assert [r.copies for r in mixed_copies(blank).collect()] == [0, 0]
+
+
+def test_texts_are_not_shuffled_for_their_sizes(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet")
+    plan = mixed_copies(docs).select("doc_id", "size", "copies")._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert len(shuffled) == 1 and "of_source" in shuffled[0]
+    below = plan.split("Exchange hashpartitioning", 1)[1].splitlines()[1]
+    text = docs.columns.index("text")
+    assert "Project" in below and f" AS doc_{text}#" not in below and f" doc_{text}#" not in below
