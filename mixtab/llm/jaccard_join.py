@@ -2,12 +2,13 @@
 
 Two sets that share enough shingles must share some among the rarest of each (a prefix in one global order).
 A longer prefix that must share several shingles gives fewer candidates for more postings; every document picks
-the length whose estimated cost is least.  The shingle frequencies behind order and costs are estimates from a
-share of the documents: they steer the work and never the result.
+the length whose estimated cost is least.  Order and costs come from the frequencies of the most frequent shingles,
+counted over all documents.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,10 +23,12 @@ from mixtab.llm.words import shingles, sliced
 
 #: Similarity from which two documents are linked, in percent.
 PERCENT = 75
-#: One document in so many is counted to estimate how often shingles occur.
-COUNTED_SHARE = 16
-#: The most frequent shingles whose estimates every task gets (16 bytes each).
+#: About so many of the most frequent shingles are counted, and every task gets the counts (16 bytes each).
 KNOWN_SHINGLES = 200_000
+#: Bits of a shingle's hash that name its cell; the cells' totals tell which shingles may be frequent.
+CELL_BITS = 21
+#: Cells that are added up together.
+BLOCK_CELLS = 2**15
 #: Most shared shingles that a prefix may ask for.
 MOST_MATCHES = 4
 #: Cost of checking a candidate, in postings read.
@@ -94,27 +97,70 @@ def one_per_component(docs: DataFrame) -> DataFrame:
 
 
 def _frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles among the counted documents, sorted, and their estimated document counts."""
+    """The most frequent shingles, sorted, and the number of documents that hold each.
+
+    No shingle is more frequent than any of its cells, so only those whose cells are all full are counted one by one.
+    """
+    cells = _cell_counts(docs)
+    least = max(2, int(np.partition(cells, -KNOWN_SHINGLES - 1)[:, -KNOWN_SHINGLES - 1].min()) + 1)
+    full = cells >= least
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in sliced(batch, "text"):
-                _, token, _ = _distinct(*shingles(part.column("text")))
-                yield pa.RecordBatch.from_arrays([pa.array(token.view(np.int64))], ["token"])
-
-    counted = docs.where(F.pmod(F.xxhash64("text"), F.lit(COUNTED_SHARE)) == 0).select("text").distinct()
-    counts = staged(counted.mapInArrow(run, "token long").groupBy("token").count().where("count > 1"), "counts")
-    # The least count at which the table still fits, from the number of shingles that has each count.
-    by_count, least, rows = counts.groupBy("count").agg(F.count("*").alias("rows")), 2, 0
-    for count, more in by_count.orderBy(F.desc("count")).toLocalIterator():
-        rows += more
-        if rows > KNOWN_SHINGLES:
-            least = count + 1
-            break
+        for row, token in _shingles(batches):
+            may = np.logical_and.reduce([full[i][cell] for i, cell in enumerate(_cells(token))])
+            token, count = np.unique(_distinct(row[may], token[may])[1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(token.view(np.int64)), pa.array(count)], ["token", "count"])
+
+    counts = docs.select("text").mapInArrow(run, "token long, count long").groupBy("token").agg(F.sum("count").alias("count"))
     top = counts.where(F.col("count") >= least).toArrow()
     token, count = (top.column(c).to_numpy() for c in ("token", "count"))
     order = np.argsort(token.view(np.uint64))
-    return token.view(np.uint64)[order], count[order] * COUNTED_SHARE
+    return token.view(np.uint64)[order], count[order]
+
+
+def _cell_counts(docs: DataFrame) -> np.ndarray:
+    """How many shingles of all documents fall into each cell, by two hashes; each task adds up its own first."""
+    size = 2**CELL_BITS
+
+    def packed(block: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
+        counts = [zlib.compress(c.tobytes(), 1) for c in cells]
+        return pa.RecordBatch.from_arrays([pa.array(block, pa.int64()), pa.array(counts, pa.binary())], ["block", "cells"])
+
+    def unpacked(cells: bytes) -> np.ndarray:
+        return np.frombuffer(zlib.decompress(cells), np.int64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((2, size), np.int64)
+        for _, token in _shingles(batches):
+            for of, cell in zip(counts, _cells(token)):
+                of += np.bincount(cell, minlength=size)
+        blocks = counts.reshape(-1, BLOCK_CELLS)
+        filled = np.flatnonzero(blocks.any(axis=1))
+        yield packed(filled, blocks[filled])
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            for block, cells in zip(*(column.to_pylist() for column in batch.columns)):
+                sums[block] = sums.get(block, 0) + unpacked(cells)
+        yield packed(list(sums), list(sums.values()))
+
+    kind = "block long, cells binary"
+    out = np.zeros((2 * size // BLOCK_CELLS, BLOCK_CELLS), np.int64)
+    for block, cells in docs.select("text").mapInArrow(run, kind).repartition("block").mapInArrow(total, kind).collect():
+        out[block] = unpacked(cells)
+    return out.reshape(2, size)
+
+
+def _cells(token: np.ndarray) -> list[np.ndarray]:
+    """Each shingle's cell by either hash: the first bits of its own hash and those after them."""
+    return [(token << np.uint64(i * CELL_BITS) >> np.uint64(64 - CELL_BITS)).view(np.int64) for i in range(2)]
+
+
+def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for part in sliced(batch, "text"):
+            yield shingles(part.column("text"))
 
 
 def _distinct(row: np.ndarray, token: np.ndarray, often: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
@@ -268,7 +314,8 @@ def _texts(pairs: DataFrame, docs: DataFrame, sets: DataFrame) -> DataFrame:
                 yield part.filter(pa.array(key == part.column("set_key").to_numpy()))
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    of = sets.join(wanted, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("id"))
+    # Written first, so that Spark knows the size: a small table is broadcast and no text is shuffled for it.
+    of = staged(sets.join(wanted, "set_key").groupBy("set_key").agg(F.min("doc_id").alias("id")), "text-ids")
     found = docs.where("text is not null").join(of, docs.doc_id.eqNullSafe(of.id)).select("set_key", "text")
     # Documents may share a doc_id: the text counts whose own set it is.
     return found.mapInArrow(run, "set_key long, text string").dropDuplicates(["set_key"])
