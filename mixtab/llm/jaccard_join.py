@@ -250,8 +250,10 @@ def _candidates(shared: DataFrame) -> DataFrame:
 
 def _between(postings: DataFrame, found: DataFrame) -> DataFrame:
     """Postings of shingles that different components share, each with its set's component ``own``."""
-    own = postings.join(found, postings.set_key == found.node, "left").select(
-        postings["*"], F.coalesce("component", "set_key").alias("own")
+    # A set looks its component up once, not once for each of its shingles.
+    sets = postings.groupBy("set_key").agg(F.collect_list(F.struct("token", "n", "matches", "at")).alias("rows"))
+    own = sets.join(found, sets.set_key == found.node, "left").select(
+        "set_key", F.coalesce("component", "set_key").alias("own"), F.inline("rows")
     )
     ends = {"low": F.expr("min(own) over (partition by token)"), "high": F.expr("max(own) over (partition by token)")}
     return own.withColumns(ends).where("low < high").drop("low", "high")
