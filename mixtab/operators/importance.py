@@ -2,58 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from mixtab.operators.encoding import FEATURES, LABEL_IDX, column_slots
-from mixtab.operators.evaluation import auc_by_group, with_error_rate
-from mixtab.operators.logistic import fit_logistic
-from mixtab.operators.scoring import score
-from mixtab.operators.tuning import fit_side_by_side
+from mixtab.operators.encoding import column_slots
+from mixtab.operators.evaluation import with_error_rate
+from mixtab.operators.joint_fits import Variant, evaluate_jointly, fit_jointly, pack
 from mixtab.spec import FeatureSpec
 
 #: Names the fit with all columns.
 ALL_COLUMNS = "none"
 
 
-def without_slots(encoded: DataFrame, omitted: Sequence[int], length: int) -> DataFrame:
-    """An encoded table whose feature vectors lack the omitted slots."""
-    if not omitted:
-        return encoded
-    kept = sorted(set(range(length)) - set(omitted))
-    slicer = VectorSlicer(inputCol=FEATURES, outputCol="kept_features", indices=kept)
-    return slicer.transform(encoded).drop(FEATURES).withColumnRenamed("kept_features", FEATURES)
-
-
 def omission_effects(
     encoder: PipelineModel, spec: FeatureSpec, train: DataFrame, test: DataFrame, reg_param: float
 ) -> DataFrame:
     """``(omitted_column, n_rows, n_wrong, error_rate, auc)``: one fit with all columns and one without each of them.
 
     Both tables are encoded once, and every fit scores the same test rows: those the encoder keeps, whichever column the
-    fit leaves out.  The AUCs of all fits come from one grouped job.
+    fit leaves out.  The fits share their passes over the rows, and so do their evaluations.
     """
     slots = {ALL_COLUMNS: [], **column_slots(encoder, spec)}
-    length = 1 + max(i for of_column in slots.values() for i in of_column)
-    data, held_out = (encoder.transform(df).select(FEATURES, LABEL_IDX).persist(StorageLevel.MEMORY_AND_DISK) for df in (train, test))
+    data, held_out = (pack(encoder.transform(df)) for df in (train, test))
     try:
-        models = fit_side_by_side(data, lambda column: fit_logistic(without_slots(data, slots[column], length), reg_param), list(slots))
-        scored = None
-        for column, model in zip(slots, models):
-            part = score(model, without_slots(held_out, slots[column], length)).where(F.col(LABEL_IDX) < 2)
-            part = part.select(F.lit(column).alias("omitted_column"), "margin", "predict", LABEL_IDX)
-            scored = part if scored is None else scored.unionByName(part)
-        wrong = F.count_if(F.col("predict") != F.col(LABEL_IDX))
-        counts = {r[0]: r[1:] for r in scored.groupBy("omitted_column").agg(F.count("*"), wrong).collect()}
-        aucs = {r["omitted_column"]: r["auc"] for r in auc_by_group(scored, ["omitted_column"]).collect()}
+        paths = fit_jointly(data, [Variant(reg_param, omitted=tuple(omitted)) for omitted in slots.values()])
+        results = evaluate_jointly(held_out, [path[-1] for path in paths])
     finally:
         data.unpersist()
         held_out.unpersist()
-    rows = [(column, *counts.get(column, (0, 0)), aucs.get(column)) for column in slots]
+    rows = [(column, *result) for column, result in zip(slots, results)]
     table = train.sparkSession.createDataFrame(rows, "omitted_column string, n_rows long, n_wrong long, auc double")
     return with_error_rate(table).select("omitted_column", "n_rows", "n_wrong", "error_rate", "auc")
