@@ -6,11 +6,10 @@ only in the estimator's parameters.
 
 Work saved against a plain loop over candidates x folds:
 
-* the encoded training rows (features, label, fold) are persisted once and shared by every fit;
-* candidates that differ only in the iteration cap share a fit whenever that fit converged within the
-  smaller cap, since L-BFGS then takes exactly the same steps; otherwise the capped fit is run on its own;
-* fits run concurrently from a thread pool, each as its own set of Spark jobs;
-* all held-out AUCs come from one grouped AUC job instead of one sort per candidate and fold.
+* the encoded training rows (features, label, fold) are packed and persisted once;
+* each pass over them serves the fits of all penalties and folds (:mod:`mixtab.operators.joint_fits`);
+* candidates that differ only in the iteration cap share a fit, of which a capped one takes the first steps;
+* all held-out AUCs come from one job instead of one sort per candidate and fold.
 """
 
 from __future__ import annotations
@@ -19,16 +18,10 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
-from mixtab.operators.encoding import FEATURES, LABEL_IDX
-from mixtab.operators.evaluation import auc_by_group
-from mixtab.operators.logistic import DEFAULT_TOL, fit_logistic
-from mixtab.operators.scoring import score
+from mixtab.operators.joint_fits import Variant, evaluate_jointly, fit_jointly, pack
 
 # Two candidates whose mean AUCs differ by no more than this tie; the earlier one in grid order wins.
 TIE_TOLERANCE = 1e-6
@@ -53,23 +46,6 @@ class CrossValidation:
     results: list[tuple[Candidate, float]]
 
 
-def _fit_capped(
-    encoded: DataFrame, fold: int, reg_param: float, caps: Sequence[int], tol: float
-) -> dict[int, LogisticRegressionModel]:
-    """Fits for one (penalty, fold) under each iteration cap, sharing a fit wherever it converged in time."""
-    train = encoded.where(F.col("fold") != fold)
-    caps = sorted(set(caps))
-    models: dict[int, LogisticRegressionModel] = {}
-    longest = fit_logistic(train, reg_param, caps[-1], tol)
-    used = longest.summary.totalIterations
-    for cap in caps:
-        if cap == caps[-1] or used <= cap:
-            models[cap] = longest
-        else:
-            models[cap] = fit_logistic(train, reg_param, cap, tol)
-    return models
-
-
 def fit_side_by_side(data: DataFrame, run, tasks: Sequence, parallelism: int | None = None) -> list:
     """``run`` each of the tasks, which all fit on ``data``, and return the results in order.
 
@@ -91,51 +67,30 @@ def cross_validate(
     grid: Sequence[Candidate],
     folds: Sequence[int],
     parallelism: int | None = None,
-    tol: float = DEFAULT_TOL,
 ) -> CrossValidation:
-    """Score every candidate on every fold of ``encoded`` (columns ``features``, ``label_idx``, ``fold``)."""
-    data = encoded.select(FEATURES, LABEL_IDX, "fold").persist(StorageLevel.MEMORY_AND_DISK)
+    """Score every candidate on every fold of ``encoded`` (columns ``features``, ``label_idx``, ``fold``).
+
+    ``parallelism`` is the least number of partitions that the rows are spread over (by default the cluster's cores).
+    """
+    n_eval = {r["fold"]: r["count"] for r in encoded.groupBy("fold").count().collect()}
+    variants = list(dict.fromkeys(Variant(c.reg_param, f) for c in grid for f in folds))
+    data = pack(encoded, "fold", parallelism)
     try:
-        regs = list(dict.fromkeys(c.reg_param for c in grid))
-        caps_by_reg = {r: [c.max_iter for c in grid if c.reg_param == r] for r in regs}
-        tasks = [(r, f) for r in regs for f in folds]
-
-        def run(task):
-            r, f = task
-            return task, _fit_capped(data, f, r, caps_by_reg[r], tol)
-
-        fitted = dict(fit_side_by_side(data, run, tasks, parallelism))
-
-        # One scored frame per distinct model, tagged with a model key; one AUC job over all of them.
-        keys: dict[int, int] = {}
-        scored_parts = []
-        for (r, f), models in fitted.items():
-            for cap, model in models.items():
-                key = keys.setdefault(id(model), len(keys))
-                if key == len(scored_parts):
-                    held_out = data.where(F.col("fold") == f)
-                    scored_parts.append(
-                        score(model, held_out).select(F.lit(key).alias("model_key"), "margin", LABEL_IDX)
-                    )
-        scored = scored_parts[0]
-        for part in scored_parts[1:]:
-            scored = scored.unionByName(part)
-        auc_rows = {r["model_key"]: r["auc"] for r in auc_by_group(scored, ["model_key"]).collect()}
-        n_eval = {r["fold"]: r["n"] for r in data.groupBy("fold").agg(F.count(F.lit(1)).alias("n")).collect()}
+        paths = dict(zip(variants, fit_jointly(data, variants, max(c.max_iter for c in grid))))
+        # Candidates that differ only in an iteration cap that no fit reached share their model.
+        iterations = {(c, f): min(c.max_iter, len(paths[Variant(c.reg_param, f)]) - 1) for c in grid for f in folds}
+        models = list(dict.fromkeys((Variant(c.reg_param, f), i) for (c, f), i in iterations.items()))
+        evaluated = evaluate_jointly(data, [paths[v][i] for v, i in models], [v.without_fold for v, _ in models])
+        aucs = {model: auc for model, (_, _, auc) in zip(models, evaluated)}
     finally:
         data.unpersist()
 
-    fold_rows = []
-    results = []
-    for cand in grid:
-        aucs = []
-        for f in folds:
-            model = fitted[(cand.reg_param, f)][cand.max_iter]
-            auc = auc_rows.get(keys[id(model)])
-            aucs.append(auc)
-            fold_rows.append((cand.reg_param, cand.max_iter, int(f), int(n_eval.get(f, 0)), auc))
-        valid = [a for a in aucs if a is not None]
-        results.append((cand, sum(valid) / len(valid) if valid else float("nan")))
+    fold_rows, results = [], []
+    for c in grid:
+        own = [aucs[Variant(c.reg_param, f), iterations[c, f]] for f in folds]
+        fold_rows += [(c.reg_param, c.max_iter, int(f), int(n_eval.get(f, 0)), auc) for f, auc in zip(folds, own)]
+        valid = [a for a in own if a is not None]
+        results.append((c, sum(valid) / len(valid) if valid else float("nan")))
     best = choose_best(results)
     fold_df = spark.createDataFrame(
         fold_rows, "reg_param double, max_iter int, fold int, n_eval_rows bigint, auc double"
