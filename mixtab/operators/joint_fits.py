@@ -126,6 +126,22 @@ def _summed(blocks: DataFrame, of_block) -> dict[int, np.ndarray]:
     return total
 
 
+def _inverse(matrix: np.ndarray) -> np.ndarray:
+    """The inverse of a positive definite matrix, by Gauss-Jordan elimination.
+
+    ``np.linalg.inv``, and products of matrices this large, may wait forever here: they use OpenBLAS's threads, which can
+    get lost when a process that has loaded NumPy starts another one, as PySpark does to start its JVM.
+    """
+    a = matrix.copy()
+    for i in range(len(a)):
+        pivot, row, column = a[i, i], a[i] / a[i, i], a[:, i].copy()
+        column[i] = 0.0
+        a -= column[:, None] * row
+        a[i], a[:, i] = row, -column / pivot
+        a[i, i] = 1.0 / pivot
+    return a
+
+
 class _Fit:
     """The state of one fit on the driver, in standardised and centred weights (the intercept first)."""
 
@@ -143,7 +159,7 @@ class _Fit:
         curvature = rate * (1 - rate) * covariance * np.outer(self.scale, self.scale)
         curvature[np.diag_indices_from(curvature)] += np.where(used, variant.reg_param, 1.0)
         curvature[0, 0] = rate * (1 - rate) or 1.0
-        self.start = np.linalg.inv(curvature)
+        self.start = _inverse(curvature)
         self.at = np.zeros(len(self.mean))
         self.at[0] = np.log(rate / (1 - rate)) if 0 < rate < 1 else np.inf * (rate - 0.5)
         self.path, self.steps = [], []
@@ -186,7 +202,7 @@ class _Fit:
             a = (step @ g) / (step @ change)
             g = g - a * change
             parts.append(a)
-        g = self.start @ g
+        g = (self.start * g).sum(axis=1)
         for (step, change), a in zip(self.steps, reversed(parts)):
             g = g + step * (a - (change @ g) / (step @ change))
         return g

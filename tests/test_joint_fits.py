@@ -1,5 +1,8 @@
 """Fits that share their passes, against exact ones and by the number of jobs they run."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pytest
 from pyspark.ml.linalg import Vectors
@@ -47,3 +50,20 @@ def test_rows_of_one_class_give_that_class(spark):
     model = fit_jointly(blocks, [Variant(0.1)])[0][-1]
     assert evaluate_jointly(blocks, [model]) == [(5, 0, 1.0)]
     blocks.unpersist()
+
+
+def test_wide_fits_end_in_a_process_that_started_another_one():
+    # Made-up moments of 300 slots; the process that starts in between stands for the one of Spark's JVM.
+    code = """
+import subprocess
+import numpy as np
+x = np.column_stack((np.ones(900), np.random.default_rng(3).normal(size=(900, 300))))
+gram = x.T @ x
+subprocess.run(["true"], preexec_fn=lambda: None)
+from mixtab.operators.joint_fits import Variant, _Fit, _inverse
+fit = _Fit(Variant(0.1), {0: gram}, {0: 300.0})
+fit.advance(600.0, np.ones(301), 10)
+apart = np.abs((_inverse(gram)[:, :, None] * gram).sum(axis=1) - np.eye(301)).max()
+assert apart < 1e-9 and np.isfinite(fit.trial()).all()
+"""
+    subprocess.run([sys.executable, "-c", code], check=True, timeout=60)
