@@ -4,6 +4,7 @@ Model selection fits the same rows many times, with other penalties, without a f
 are encoded and packed into blocks once, and each pass over the blocks serves all fits that have not ended yet.  Every
 fit minimises ``mean(log(1 + e^m) - y*m) + (reg/2) * sum_j (sigma_j * w_j)^2`` over its own rows, as
 :func:`mixtab.operators.logistic.fit_logistic` does, with a quasi-Newton method that starts from the rows' covariances.
+Fits that need many steps get the curvature of their loss near where they are, from one more pass over all rows.
 
 Tasks hold one block at a time as a dense matrix, which suits vectors of up to some thousand slots.  The driver gets one
 square matrix of covariances per fold and partition, and one gradient per fit and partition.
@@ -28,6 +29,10 @@ from mixtab.operators.encoding import FEATURES, LABEL_IDX
 STEP_TOL = 1e-7
 #: Steps that the quasi-Newton method remembers.
 MEMORY = 10
+#: Passes after which the fits that have not ended get the curvature near their present weights.
+PASSES_PER_CURVATURE = 8
+#: Rows that are summed at a time: few enough for the processor's cache.
+ROWS_AT_A_TIME = 1024
 #: Scores that are sorted at a time, about, when the area under a ROC curve is computed.
 SCORES_PER_BUCKET = 500_000
 
@@ -72,7 +77,8 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         folds, labels = (batch.column(i).to_numpy(zero_copy_only=False) for i in (0, 1))
         dense, size, slots, values = (batch.column(i) for i in range(2, 6))
-        width = max(size.to_numpy(zero_copy_only=False).max(), 0)
+        # The first slot of each row is left for the intercept.
+        width = max(size.to_numpy(zero_copy_only=False).max(), 0) + 1
         filled = values.value_lengths().to_numpy()
         row = np.repeat(np.arange(batch.num_rows), filled)
         # Dense vectors list no slots: their values are those of slots 0, 1, ...
@@ -84,7 +90,7 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for fold in np.unique(folds):
             own = folds == fold
             in_fold = own[row] & (value != 0)
-            at, val = (np.cumsum(own) - 1)[row[in_fold]] * width + slot[in_fold], value[in_fold]
+            at, val = (np.cumsum(own) - 1)[row[in_fold]] * width + slot[in_fold] + 1, value[in_fold]
             one = val == 1.0
             out.append((fold, own.sum(), width, labels[own].astype("i1"), at[one].astype("u4"), at[~one].astype("u4"), val[~one]))
         columns = list(zip(*out))
@@ -95,17 +101,24 @@ def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """``(fold, labels, rows)`` of each block; the rows' first slot is 1, for the intercept."""
+def _blocks(batches: Iterator[pa.RecordBatch], at_a_time: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """``(fold, labels, rows)`` of each block, or of that many of its rows; the rows' first slot is 1, for the intercept."""
     for batch in batches:
         for b in batch.to_pylist():
-            flat = np.zeros(b["n"] * b["width"])
-            flat[np.frombuffer(b["ones"], "u4")] = 1.0
-            flat[np.frombuffer(b["others"], "u4")] = np.frombuffer(b["vals"])
-            x = np.empty((b["n"], b["width"] + 1))
-            x[:, 0] = 1.0
-            x[:, 1:] = flat.reshape(b["n"], b["width"])
-            yield b["fold"], np.frombuffer(b["label"], "i1").astype(float), x
+            n, width, labels = b["n"], b["width"], np.frombuffer(b["label"], "i1").astype(float)
+            ones, others, vals = np.frombuffer(b["ones"], "u4"), np.frombuffer(b["others"], "u4"), np.frombuffer(b["vals"])
+            starts = np.arange(0, n, at_a_time or n)
+            ends = np.append(starts[1:], n)
+            # Places are listed row by row.
+            cuts = [np.searchsorted(places, np.append(starts, n) * width) for places in (ones, others)]
+            for i, (start, end) in enumerate(zip(starts, ends)):
+                one, other = (slice(c[i], c[i + 1]) for c in cuts)
+                flat = np.zeros((end - start) * width)
+                flat[ones[one] - start * width] = 1.0
+                flat[others[other] - start * width] = vals[other]
+                x = flat.reshape(-1, width)
+                x[:, 0] = 1.0
+                yield b["fold"], labels[start:end], x
 
 
 def _summed(blocks: DataFrame, of_block) -> dict[int, np.ndarray]:
@@ -113,7 +126,7 @@ def _summed(blocks: DataFrame, of_block) -> dict[int, np.ndarray]:
 
     def partial(batches):
         sums: dict[int, np.ndarray] = {}
-        for block in _blocks(batches):
+        for block in _blocks(batches, ROWS_AT_A_TIME):
             key, value = of_block(*block)
             sums[key] = sums[key] + value if key in sums else value
         yield pa.RecordBatch.from_arrays(
@@ -150,16 +163,12 @@ class _Fit:
         gram = sum(moments[f] for f in seen)
         self.variant, self.n = variant, gram[0, 0]
         self.mean = gram[0] / self.n
-        covariance = gram / self.n - np.outer(self.mean, self.mean)
-        variance = np.diag(covariance).copy()
+        variance = np.diag(gram) / self.n - self.mean**2
         used = variance > 1e-13 * self.mean**2
         used[[0, *[i + 1 for i in variant.omitted]]] = False
         self.scale = np.where(used, 1.0 / np.sqrt(np.where(used, variance * self.n / max(self.n - 1, 1), 1.0)), 0.0)
         rate = sum(positives[f] for f in seen) / self.n
-        curvature = rate * (1 - rate) * covariance * np.outer(self.scale, self.scale)
-        curvature[np.diag_indices_from(curvature)] += np.where(used, variant.reg_param, 1.0)
-        curvature[0, 0] = rate * (1 - rate) or 1.0
-        self.start = _inverse(curvature)
+        self.start = self._inverse_of(rate * (1 - rate) * gram)
         self.at = np.zeros(len(self.mean))
         self.at[0] = np.log(rate / (1 - rate)) if 0 < rate < 1 else np.inf * (rate - 0.5)
         self.path, self.steps = [], []
@@ -168,6 +177,20 @@ class _Fit:
         if np.isinf(self.at[0]):  # all rows are of one class
             self.path, self.ended = [self.weights(self.at)], True
 
+    def _inverse_of(self, weighted: np.ndarray) -> np.ndarray:
+        """The inverse curvature, from the sum of the rows' products with themselves, each times its loss's curvature."""
+        mean, scale, m = np.append(0.0, self.mean[1:]), np.append(1.0, self.scale[1:]), weighted / self.n
+        shifted = m - np.outer(mean, m[0]) - np.outer(m[0], mean) + m[0, 0] * np.outer(mean, mean)
+        curvature = shifted * np.outer(scale, scale)
+        curvature[np.diag_indices_from(curvature)] += np.where(scale > 0, self.variant.reg_param, 1.0)
+        curvature[0, 0] = m[0, 0] or 1.0
+        return _inverse(curvature)
+
+    def renew(self, weighted: np.ndarray) -> None:
+        """Go on from the present weights with the curvature near them, in place of what earlier steps showed."""
+        self.start, self.steps, self.length = self._inverse_of(weighted), [], 1.0
+        self.direction = -self._inverse_curvature(self.gradient)
+
     def weights(self, at: np.ndarray) -> np.ndarray:
         """Weights on the slots' own scale, the intercept first."""
         own = at[1:] * self.scale[1:]
@@ -208,6 +231,23 @@ class _Fit:
         return g
 
 
+def _renew_curvatures(blocks: DataFrame, fits: Sequence[_Fit]) -> None:
+    """Fits of one penalty are close to each other, so they share the place where the curvature is taken."""
+    penalties = sorted({f.variant.reg_param for f in fits})
+    places = [np.mean([f.weights(f.at) for f in fits if f.variant.reg_param == p], axis=0) for p in penalties]
+
+    def weighted(fold, y, x):
+        small = np.exp(-np.abs(x @ np.column_stack(places)))
+        roots = np.sqrt(small) / (1 + small)
+        parts = [x * r[:, None] for r in roots.T]
+        return fold, np.concatenate([(p.T @ p).ravel() for p in parts])
+
+    sums = {fold: s.reshape(len(places), len(places[0]), -1) for fold, s in _summed(blocks, weighted).items()}
+    for f in fits:
+        own = penalties.index(f.variant.reg_param)
+        f.renew(sum(s[own] for fold, s in sums.items() if fold != f.variant.without_fold))
+
+
 def fit_jointly(blocks: DataFrame, variants: Sequence[Variant], max_iter: int = 100) -> list[list[np.ndarray]]:
     """For each variant its weights after each iteration, from the start to the optimum (the intercept first)."""
 
@@ -217,7 +257,11 @@ def fit_jointly(blocks: DataFrame, variants: Sequence[Variant], max_iter: int =
     sums = _summed(blocks, moments)
     width = round((len(next(iter(sums.values()))) - 1) ** 0.5)
     fits = [_Fit(v, {f: s[1:].reshape(width, width) for f, s in sums.items()}, {f: s[0] for f, s in sums.items()}) for v in variants]
+    passes = 0
     while open_fits := [f for f in fits if not f.ended]:
+        if passes and passes % PASSES_PER_CURVATURE == 0:
+            _renew_curvatures(blocks, open_fits)
+        passes += 1
         trials = np.column_stack([f.weights(f.trial()) for f in open_fits])
         hidden = [f.variant.without_fold for f in open_fits]
 

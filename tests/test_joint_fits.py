@@ -44,6 +44,22 @@ def test_fits_and_evaluations_are_exact_and_share_their_passes(spark, monkeypatc
     blocks.unpersist()
 
 
+def test_fits_with_rare_categories_end_after_few_passes(spark, monkeypatch):
+    draw = np.random.default_rng(7)
+    # Made-up rows: 40 flags, from common ones to rare ones, that nearly settle the class.
+    x = (draw.random((3000, 40)) < np.geomspace(0.5, 0.003, 40)).astype(float)
+    y = (x @ draw.normal(0, 4, 40) + draw.logistic(0, 0.5, 3000) > 0).astype(float)
+    blocks = pack(spark.createDataFrame([(Vectors.dense(v), float(t)) for v, t in zip(x, y)], ["features", "label_idx"]))
+    passes = []
+    summed = joint_fits._summed
+    monkeypatch.setattr(joint_fits, "_summed", lambda *a: passes.append(1) or summed(*a))
+    got = fit_jointly(blocks, [Variant(0.0005)])[0][-1]
+    b, w, _ = fit_l2(x, y, 0.0005)
+    assert got == pytest.approx([b, *w], abs=1e-4)
+    assert len(passes) < 30
+    blocks.unpersist()
+
+
 def test_rows_of_one_class_give_that_class(spark):
     frame = spark.createDataFrame([(Vectors.dense([float(i)]), 1.0) for i in range(5)], ["features", "label_idx"])
     blocks = pack(frame)
